@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from lzaudit.functions.ipv4 import in_range, ipv4_value, parse_cidr
 from lzaudit.functions.joins import broadcast_if_small
-from lzaudit.operators.networks import SUBNET_ARRAY, network_ranges, subnet_cidr, subnet_of
+from lzaudit.operators.networks import network_ranges, subnet_name, subnet_cidr, subnet_of
 
 # Largest tag table that is packed into a broadcast lookup.
 MAX_TAG_RANGES = 1_000_000
 
-EMPTY_TAGS = F.array().cast("array<string>")
+def empty_tags() -> Column:
+    return F.array().cast("array<string>")
 
 
 def local_text(direction: Column, src_ip: Column, dst_ip: Column) -> Column:
@@ -46,13 +47,13 @@ def attribute_flows(flows: DataFrame, networks: DataFrame) -> DataFrame:
     )
     nets = broadcast_if_small(nets)
     d = flows.join(nets, "network_id", "left")
-    d = d.withColumn("_local", F.trim(local_text(F.col("direction"), F.col("src_ip"), F.col("dst_ip"))))
-    d = d.withColumn("local_addr", ipv4_value("_local"))
-    d = d.withColumn("local_ip", F.when(F.col("local_addr").isNotNull(), F.col("_local"))).drop("_local")
     d = d.withColumn("src_addr", ipv4_value("src_ip")).withColumn("dst_addr", ipv4_value("dst_ip"))
+    d = d.withColumn("local_addr", local_text(F.col("direction"), F.col("src_addr"), F.col("dst_addr")))
+    local = F.trim(local_text(F.col("direction"), F.col("src_ip"), F.col("dst_ip")))
+    d = d.withColumn("local_ip", F.when(F.col("local_addr").isNotNull(), local))
     idx = subnet_of(F.col("local_addr"), F.col("network_base"), F.col("network_prefix"))
     d = d.withColumn("subnet_index", idx)
-    d = d.withColumn("subnet", F.element_at(SUBNET_ARRAY, F.col("subnet_index") + 1))
+    d = d.withColumn("subnet", subnet_name(F.col("subnet_index")))
     d = d.withColumn("nsg", F.col("subnet"))
     return d.withColumn(
         "subnet_cidr",
@@ -95,8 +96,8 @@ def tag_lookup(service_tags: DataFrame) -> DataFrame:
 def _tags_of(addr: Column, ranges: Column, network: Column) -> Column:
     hits = F.transform(F.filter(ranges, lambda r: in_range(addr, r["lo"], r["hi"])), lambda r: r["tag"])
     in_vnet = F.coalesce(F.exists(network, lambda r: in_range(addr, r["lo"], r["hi"])), F.lit(False))
-    vnet = F.when(in_vnet, F.array(F.lit("VirtualNetwork"))).otherwise(EMPTY_TAGS)
-    return F.array_sort(F.array_distinct(F.concat(F.coalesce(hits, EMPTY_TAGS), vnet)))
+    vnet = F.when(in_vnet, F.array(F.lit("VirtualNetwork"))).otherwise(empty_tags())
+    return F.array_sort(F.array_distinct(F.concat(F.coalesce(hits, empty_tags()), vnet)))
 
 
 def tag_flows(attributed: DataFrame, service_tags: DataFrame) -> DataFrame:

@@ -135,14 +135,16 @@ def merge_snapshot(current: DataFrame | None, day_rows: DataFrame, day: dt.date)
     return j.select(*out)
 
 
-POLICY_TEXT = {
-    "default_action": F.col("default_action"),
-    "bypass": F.col("bypass"),
-    "min_tls": F.concat(F.lit("TLS"), F.regexp_replace("min_tls", r"\.", "_")),
-    "allow_shared_key": F.lower(F.col("allow_shared_key").cast("string")),
-    "allow_anonymous": F.lower(F.col("allow_anonymous").cast("string")),
-    "public_network": F.lower(F.col("public_network").cast("string")),
-}
+def policy_text() -> dict[str, Column]:
+    """Each comparable policy field written as the inventory records it."""
+    return {
+        "default_action": F.col("default_action"),
+        "bypass": F.col("bypass"),
+        "min_tls": F.concat(F.lit("TLS"), F.regexp_replace("min_tls", r"\.", "_")),
+        "allow_shared_key": F.lower(F.col("allow_shared_key").cast("string")),
+        "allow_anonymous": F.lower(F.col("allow_anonymous").cast("string")),
+        "public_network": F.lower(F.col("public_network").cast("string")),
+    }
 
 
 def policy_settings_mismatch(policies: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -151,7 +153,7 @@ def policy_settings_mismatch(policies: DataFrame, snapshots: DataFrame) -> DataF
     for kind, field, key in POLICY_SETTING_PAIRS:
         pairs.setdefault(kind, []).append(F.struct(F.lit(field).alias("field"), F.lit(key).alias("key")))
     pair_map = F.create_map(*[x for k, v in pairs.items() for x in (F.lit(k), F.array(*v))])
-    values = F.create_map(*[x for k, v in POLICY_TEXT.items() for x in (F.lit(k), v)])
+    values = F.create_map(*[x for k, v in policy_text().items() for x in (F.lit(k), v)])
     p = policies.select("store_id", "kind", values.alias("_vals"), F.explode(F.try_element_at(pair_map, F.col("kind"))).alias("pr"))
     p = p.select(
         "store_id", "kind", F.col("pr.field").alias("field"), F.col("pr.key").alias("_key"),

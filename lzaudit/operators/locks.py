@@ -161,10 +161,12 @@ def lock_coverage(scopes: DataFrame, intervals: DataFrame, start: dt.datetime =
     )
 
 
-ACTIVITY_KIND = (
-    F.when(F.col("operation") == LOCK_WRITE, F.lit("lock"))
-    .when(F.col("operation") == LOCK_DELETE, F.lit("unlock"))
-    .when(F.col("operation").endswith("/delete"), F.lit("delete"))
-    .when(F.col("operation").endswith("/write"), F.lit("write"))
-    .otherwise(F.lit("other"))
-)
+def activity_kind() -> F.Column:
+    """lock, unlock, delete, write or other, from the operation."""
+    return (
+        F.when(F.col("operation") == LOCK_WRITE, F.lit("lock"))
+        .when(F.col("operation") == LOCK_DELETE, F.lit("unlock"))
+        .when(F.col("operation").endswith("/delete"), F.lit("delete"))
+        .when(F.col("operation").endswith("/write"), F.lit("write"))
+        .otherwise(F.lit("other"))
+    )

@@ -6,13 +6,20 @@ equal subnets, by fixed index: core, data, security, AzureBastionSubnet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lzaudit.functions.ipv4 import cidr_text, ipv4_text, parse_cidr, pow2
 from lzaudit.landing_zone import SUBNET_NAMES
 
-SUBNET_ARRAY = F.array(*[F.lit(n) for n in SUBNET_NAMES])
+def subnet_names() -> Column:
+    """The subnet names as an array, by index."""
+    return F.array(*[F.lit(n) for n in SUBNET_NAMES])
+
+
+def subnet_name(index: Column) -> Column:
+    """Subnet name of a 0-based index; NULL for a NULL index."""
+    return F.when(index.isNotNull(), F.element_at(subnet_names(), index + 1))
 
 
 def network_ranges(networks: DataFrame) -> DataFrame:
@@ -75,7 +82,7 @@ def subnet_ranges(networks: DataFrame) -> DataFrame:
         "network_id",
         "network_cidr",
         F.col("subnet_index").cast("int").alias("subnet_index"),
-        F.element_at(SUBNET_ARRAY, F.col("subnet_index") + 1).alias("subnet"),
+        subnet_name(F.col("subnet_index")).alias("subnet"),
         subnet_cidr(F.col("network_base"), F.col("network_prefix"), F.col("subnet_index")).alias("subnet_cidr"),
         ipv4_text(first).alias("first_ip"),
         ipv4_text(first + size - 1).alias("last_ip"),

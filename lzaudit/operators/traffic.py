@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lzaudit.functions.ipv4 import in_range, pow2, valid_ipv4_text
 from lzaudit.functions.windows import hour_bucket, last_before
 from lzaudit.operators.flows import remote_text
-from lzaudit.operators.networks import SUBNET_ARRAY, subnet_of
+from lzaudit.operators.networks import subnet_name, subnet_of
 
 FLOW_COLUMNS = [
     "flow_id", "ts", "network_id", "direction", "protocol", "src_ip", "src_port", "dst_ip",
@@ -209,8 +209,8 @@ def subnet_traffic_matrix(attributed: DataFrame) -> DataFrame:
     )
     return g.select(
         "network_id",
-        F.element_at(SUBNET_ARRAY, F.col("s") + 1).alias("src_subnet"),
-        F.element_at(SUBNET_ARRAY, F.col("d") + 1).alias("dst_subnet"),
+        subnet_name(F.col("s")).alias("src_subnet"),
+        subnet_name(F.col("d")).alias("dst_subnet"),
         "flows",
         "bytes",
     )
