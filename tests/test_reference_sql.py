@@ -1,0 +1,23 @@
+"""Each job with a DuckDB statement returns exactly the rows the statement returns."""
+
+from __future__ import annotations
+
+import pytest
+
+from lzaudit.catalog import JOBS, reference_sql
+from tests.rows import diff, duck_connection, duck_rows, spark_rows
+
+SQL = reference_sql()
+
+
+@pytest.fixture(scope="module")
+def con(sf001):
+    return duck_connection(sf001)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_job_matches_reference_sql(spark, sf001, con, name):
+    got = spark_rows(JOBS[name](spark, sf001))
+    want = duck_rows(con, SQL[name])
+    assert sum(want.values()) > 0, "the statement returns no rows on this data"
+    assert got == want, diff(got, want)
