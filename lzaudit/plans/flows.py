@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lzaudit.functions.joins import spread
 from lzaudit.operators import exposure, flows as fl, networks as nw, rules as rl, traffic as tr
 from lzaudit.sources.storage import run_dir, write_table
 from lzaudit.sources.tables import Estate
@@ -27,7 +28,7 @@ VERDICT_COLUMNS = [
 
 
 def attributed(est: Estate, flows: DataFrame | None = None) -> DataFrame:
-    return fl.attribute_flows(est.flow_logs if flows is None else flows, est.networks)
+    return fl.attribute_flows(spread(est.flow_logs) if flows is None else flows, est.networks)
 
 
 def classified(est: Estate, flows: DataFrame | None = None) -> DataFrame:
