@@ -53,6 +53,6 @@ JOBS: dict[str, Job] = {name: getattr(mod, name) for mod, names in _MODULES.item
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     """DuckDB statements stating what some jobs return, by job name."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import pytest
 
-from lzaudit.catalog import JOBS, reference_sql
+from lzaudit.catalog import JOBS, duckdb_statements
 from tests.rows import diff, duck_connection, duck_rows, spark_rows
 
-SQL = reference_sql()
+SQL = duckdb_statements()
 DATA_SETS = ["sf0.01", "odd"]
 
 
@@ -24,7 +24,7 @@ def data(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, data, name):
+def test_job_matches_duckdb_statements(spark, data, name):
     path, con = data
     got = spark_rows(JOBS[name](spark, path))
     want = duck_rows(con, SQL[name])
