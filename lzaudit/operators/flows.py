@@ -112,10 +112,10 @@ def tag_flows(attributed: DataFrame, service_tags: DataFrame) -> DataFrame:
     lookup = tag_lookup(service_tags)
     if n <= MAX_TAG_RANGES:
         lookup = F.broadcast(lookup)
-    s = lookup.select(F.col("block").alias("_s_block"), F.col("ranges").alias("_s_ranges"))
-    t = lookup.select(F.col("block").alias("_d_block"), F.col("ranges").alias("_d_ranges"))
-    d = attributed.join(s, F.shiftright(attributed["src_addr"], 16) == s["_s_block"], "left")
-    d = d.join(t, F.shiftright(d["dst_addr"], 16) == t["_d_block"], "left")
-    d = d.withColumn("src_tags", _tags_of(F.col("src_addr"), F.col("_s_ranges"), F.col("network_ranges")))
-    d = d.withColumn("dst_tags", _tags_of(F.col("dst_addr"), F.col("_d_ranges"), F.col("network_ranges")))
-    return d.drop("_s_block", "_s_ranges", "_d_block", "_d_ranges")
+    # One lookup joined under two names: both joins share one broadcast.
+    s, t = lookup.alias("_s"), lookup.alias("_d")
+    d = attributed.join(s, F.shiftright(attributed["src_addr"], 16) == F.col("_s.block"), "left")
+    d = d.join(t, F.shiftright(d["dst_addr"], 16) == F.col("_d.block"), "left")
+    d = d.withColumn("src_tags", _tags_of(F.col("src_addr"), F.col("_s.ranges"), F.col("network_ranges")))
+    d = d.withColumn("dst_tags", _tags_of(F.col("dst_addr"), F.col("_d.ranges"), F.col("network_ranges")))
+    return d.drop(F.col("_s.block"), F.col("_s.ranges"), F.col("_d.block"), F.col("_d.ranges"))
