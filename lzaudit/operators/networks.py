@@ -6,7 +6,7 @@ equal subnets, by fixed index: core, data, security, AzureBastionSubnet.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lzaudit.functions.ipv4 import cidr_text, ipv4_text, parse_cidr, pow2
@@ -91,12 +91,14 @@ def subnet_ranges(networks: DataFrame) -> DataFrame:
 
 
 def network_validation(networks: DataFrame) -> DataFrame:
-    """One row per network: its first range, the first problem, and range reuse."""
-    n = network_ranges(networks)
-    norm = F.when(F.col("usable"), F.col("network_cidr"))
-    w = Window.partitionBy("_norm")
-    n = n.withColumn("_norm", norm)
-    n = n.withColumn("_n", F.when(F.col("_norm").isNotNull(), F.count("*").over(w)))
+    """One row per network: its first range, the first problem, and range reuse.
+
+    Reuse is counted per normalised range with a partial aggregation and
+    joined back, so a range shared by many networks costs one row.
+    """
+    n = network_ranges(networks).withColumn("_norm", F.when(F.col("usable"), F.col("network_cidr")))
+    uses = n.filter(F.col("_norm").isNotNull()).groupBy("_norm").agg(F.count(F.lit(1)).alias("_n"))
+    n = n.join(uses, "_norm", "left")
     return n.select(
         "network_id",
         "first_range",
