@@ -104,3 +104,22 @@ def running_sum(
     summary = summary.select(_K, _B, F.coalesce(F.sum("_bucket_sum").over(ws), F.lit(0)).alias("_carry"))
     d = _join_back(d, summary)
     return d.withColumn(out, (F.col("_local") + F.col("_carry")).cast("long")).drop("_v", "_local", "_carry", _B, _K)
+
+
+def max_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    out: str,
+    bucket: Column,
+) -> DataFrame:
+    """Add ``out``: the largest ``value`` over all rows strictly before each row."""
+    d = _with_key_and_bucket(df, keys, bucket).withColumn("_v", value)
+    w = Window.partitionBy(_K, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_local", F.max("_v").over(w))
+    summary = d.groupBy(_K, _B).agg(F.max("_v").alias("_bucket_max"))
+    ws = Window.partitionBy(_K).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(_K, _B, F.max("_bucket_max").over(ws).alias("_carry"))
+    d = _join_back(d, summary)
+    return d.withColumn(out, F.greatest("_local", "_carry")).drop("_v", "_local", "_carry", _B, _K)

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lzaudit.functions.windows import hour_bucket, last_before, running_sum
+from lzaudit.functions.windows import hour_bucket, last_before, max_before, next_after, running_sum
 from lzaudit.landing_zone import LOCK_DELETE, LOCK_WRITE
 from lzaudit.operators.replay import replay, stays
 
@@ -92,14 +92,18 @@ def delete_attempts_by_caller(deletes: DataFrame) -> DataFrame:
 
 
 def _merged_runs(intervals: DataFrame, start: F.Column | None, end: F.Column) -> DataFrame:
-    """Union of each scope's intervals, clipped to [start, end), as disjoint runs."""
+    """Union of each scope's intervals, clipped to [start, end), as disjoint runs.
+
+    A new run starts where an interval begins after the furthest end reached
+    so far; both lookups are split by hour of the interval start.
+    """
     lo = F.col("valid_from") if start is None else F.greatest(F.col("valid_from"), start)
     hi = F.least(F.coalesce(F.col("valid_to"), end), end)
     iv = intervals.select("scope", lo.alias("lo"), hi.alias("hi")).filter(F.col("lo") < F.col("hi"))
-    w = Window.partitionBy("scope").orderBy("lo", "hi")
-    iv = iv.withColumn("_reach", F.max("hi").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    bucket = F.date_trunc("hour", F.col("lo"))
+    iv = max_before(iv, ["scope"], ["lo", "hi"], F.col("hi"), "_reach", bucket)
     iv = iv.withColumn("_new", F.col("_reach").isNull() | (F.col("lo") > F.col("_reach")))
-    iv = iv.withColumn("_run", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    iv = running_sum(iv, ["scope"], ["lo", "hi"], F.col("_new").cast("int"), "_run", bucket)
     return iv.groupBy("scope", "_run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
 
 
@@ -108,11 +112,11 @@ def unlocked_windows(intervals: DataFrame, deletes: DataFrame, end: dt.datetime
     t = F.lit(end).cast("timestamp_ntz")
     runs = _merged_runs(intervals, None, t)
     first = intervals.groupBy("scope").agg(F.min("valid_from").alias("_first"))
-    w = Window.partitionBy("scope").orderBy("lo")
+    runs = next_after(runs, ["scope"], ["lo"], F.col("lo"), "_next_lo", F.date_trunc("hour", F.col("lo")))
     gaps = runs.select(
         "scope",
         F.col("hi").alias("window_start"),
-        F.coalesce(F.lead("lo").over(w), t).alias("window_end"),
+        F.coalesce(F.col("_next_lo"), t).alias("window_end"),
     ).filter(F.col("window_start") < F.col("window_end"))
     # A scope whose first lock stands at or after the end has only the empty horizon.
     gaps = gaps.join(first, "scope").filter(F.col("_first") < t).drop("_first")

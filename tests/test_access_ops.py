@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lzaudit.functions.windows import hour_bucket, last_before, next_after, running_sum
+from lzaudit.functions.windows import hour_bucket, last_before, max_before, next_after, running_sum
 from lzaudit.operators import allowlist as al, grants as gr, inventory as inv, locks as lk, requests as rq
 from tests.build import table, ts
 
@@ -110,14 +110,16 @@ def test_hot_key_helpers_equal_plain_windows(spark):
     got = running_sum(df, ["k"], ["ts", "id"], F.col("v"), "rs", b)
     got = last_before(got, ["k"], ["ts", "id"], F.col("v"), "lb", b)
     got = next_after(got, ["k"], ["ts", "id"], F.col("v"), "na", b)
+    got = max_before(got, ["k"], ["ts", "id"], F.col("v"), "mb", b)
     w = Window.partitionBy("k").orderBy("ts", "id")
     want = df.select(
         "id",
         F.sum(F.coalesce("v", F.lit(0))).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("rs"),
         F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("lb"),
         F.first("v", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("na"),
+        F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("mb"),
     )
-    assert sorted(got.select("id", "rs", "lb", "na").collect()) == sorted(want.collect())
+    assert sorted(got.select("id", "rs", "lb", "na", "mb").collect()) == sorted(want.collect())
 
 
 def test_grants_exact_and_contains(spark):
