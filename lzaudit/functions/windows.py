@@ -29,8 +29,12 @@ def _with_key_and_bucket(df: DataFrame, keys: Sequence[str], bucket: Column) ->
 
     Plain equality on it groups NULL keys together, so the window, the
     per-bucket summary and the join back all use the same hash partitioning
-    and the large side is shuffled once.
+    and the large side is shuffled once. A frame that already carries them
+    (from ``keep_key=True``) keeps them, so chained lookups share one
+    partitioning.
     """
+    if _K in df.columns and _B in df.columns:
+        return df
     fields = []
     for k in keys:
         dtype = df.schema[k].dataType.simpleString()
@@ -50,6 +54,7 @@ def last_before(
     value: Column,
     out: str,
     bucket: Column,
+    keep_key: bool = False,
 ) -> DataFrame:
     """Add ``out``: the last non-NULL ``value`` strictly before each row."""
     d = _with_key_and_bucket(df, keys, bucket).withColumn("_v", value)
@@ -62,7 +67,8 @@ def last_before(
     ws = Window.partitionBy(_K).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(_K, _B, F.last("_bucket_last", ignorenulls=True).over(ws).alias("_carry"))
     d = _join_back(d, summary)
-    return d.withColumn(out, F.coalesce("_local", "_carry")).drop("_v", "_local", "_carry", _B, _K)
+    d = d.withColumn(out, F.coalesce("_local", "_carry")).drop("_v", "_local", "_carry")
+    return d if keep_key else d.drop(_B, _K)
 
 
 def next_after(

@@ -152,7 +152,7 @@ def flow_sessions(flows: DataFrame, gap_minutes: int = 15) -> DataFrame:
     """
     f = one_per_flow(flows.select("flow_id", *SESSION_KEY, "ts", "flow_state", "packets", "bytes"))
     order = ["ts", "flow_id"]
-    f = last_before(f, SESSION_KEY, order, F.col("ts"), "_prev_ts", hour_bucket("ts"))
+    f = last_before(f, SESSION_KEY, order, F.col("ts"), "_prev_ts", hour_bucket("ts"), keep_key=True)
     starts = (
         F.col("_prev_ts").isNull()
         | F.coalesce(F.col("flow_state") == "B", F.lit(False))
