@@ -23,7 +23,7 @@ _MODULES = {
         "unmatched_ports_top", "admin_port_exposure", "internet_exposed_services", "unattributed_flows", "flow_dedup",
         "hourly_traffic_volume", "late_flow_report", "top_talkers", "first_seen_remotes", "distinct_remotes_approx",
         "remote_heavy_hitters_approx", "port_scan_detection", "flow_sessions", "traffic_baseline_anomalies",
-        "subnet_traffic_matrix", "subnet_utilisation", "flow_bytes_quantiles",
+        "subnet_traffic_matrix", "subnet_utilisation", "flow_bytes_quantiles", "rule_hit_timeline",
     ],
     access: [
         "allowlist_intervals", "audit_requests", "allowlist_as_of", "allowlist_churn", "stale_allowlist_entries",
@@ -33,7 +33,7 @@ _MODULES = {
     locks: [
         "lock_intervals", "locked_deletes", "lock_guard_audit", "unlocked_windows", "delete_attempts_by_caller",
         "network_lock_coverage", "missing_grants", "missing_grants_contains", "role_grant_audit",
-        "principal_resolution", "duplicate_role_grants", "unused_storage_grants",
+        "principal_resolution", "duplicate_role_grants", "unused_storage_grants", "locks_as_of",
     ],
     inventory: [
         "validate_deployments", "render_expected_resources", "reconcile_inventory", "audit_settings", "audit_links",

@@ -174,3 +174,10 @@ def activity_kind() -> F.Column:
         .when(F.col("operation").endswith("/write"), F.lit("write"))
         .otherwise(F.lit("other"))
     )
+
+
+def locks_as_of(intervals: DataFrame, at: dt.datetime = LOG_END) -> DataFrame:
+    """The locks standing on each resource group at ``at``, with the time each was put."""
+    t = F.lit(at).cast("timestamp_ntz")
+    live = (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
+    return intervals.filter(live).select("scope", "lock_name", "lock_type", F.col("valid_from").alias("since"))

@@ -172,3 +172,9 @@ def subnet_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_bytes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.flow_bytes_quantiles(attributed(Estate(spark, data_dir)))
+
+
+def rule_hit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly flows and bytes per deciding rule, one row per flow_id counted once."""
+    v = one_verdict_per_flow(Estate(spark, data_dir), ["flow_id", "ts", "nsg", "direction", "priority", "rule_name", "bytes"])
+    return exposure.rule_hit_timeline(v)

@@ -80,3 +80,8 @@ def duplicate_role_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 def unused_storage_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     est = Estate(spark, data_dir)
     return gr.unused_storage_grants(est.role_grants, est.sign_ins)
+
+
+def locks_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locks standing at the end of the log span, per resource group."""
+    return lk.locks_as_of(lk.lock_intervals(_activity(Estate(spark, data_dir))))
