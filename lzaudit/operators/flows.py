@@ -15,8 +15,10 @@ from lzaudit.functions.ipv4 import in_range, ipv4_value, parse_cidr
 from lzaudit.functions.joins import broadcast_if_small
 from lzaudit.operators.networks import network_ranges, subnet_name, subnet_cidr, subnet_of
 
-# Largest tag table that is packed into a broadcast lookup.
-MAX_TAG_RANGES = 1_000_000
+# Largest tag table that is packed into a broadcast lookup. The lookup has at
+# most 65,536 rows (one per /16 block); its arrays hold one entry per range and
+# block touched, a few tens of bytes each.
+MAX_TAG_RANGES = 250_000
 
 def empty_tags() -> Column:
     return F.array().cast("array<string>")
