@@ -76,8 +76,19 @@ def subnet_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return nw.subnet_ranges(Estate(spark, data_dir).networks)
 
 
-def network_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nw.network_validation(Estate(spark, data_dir).networks)
+def network_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate every network's address space and quarantine the unusable ones.
+
+    Networks whose subnets cannot be derived are written, with their problem,
+    to ``quarantine`` under the run folder; the validation of all networks is
+    written beside it and returned.
+    """
+    est = Estate(spark, data_dir)
+    base = run_dir(spark, "network_validation", out_dir)
+    checked = write_table(nw.network_validation(est.networks), f"{base}/validation")
+    bad = est.networks.join(checked.filter(~F.col("usable")).select("network_id", "first_range", "problem"), "network_id")
+    write_table(bad, f"{base}/quarantine")
+    return checked.select("network_id", "first_range", "problem", "usable", "shared_range")
 
 
 def address_space_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lzaudit.functions.ipv4 import ipv4_text, ipv4_value, parse_cidr
 from lzaudit.operators import flows as fl, networks as nw, rules as rl
+from lzaudit.plans import flows as pf
 from tests.build import table, ts
 
 ADDRESSES = [
@@ -154,3 +155,17 @@ def test_rule_checks(spark):
     assert {("r300", "bad_direction"), ("r300", "bad_access"), ("r300", "bad_protocol")} <= problems
     assert ("r400", "bad_port") in problems
     assert not any(n == "r100" for n, _ in problems)
+
+
+def test_network_validation_quarantines_unusable(spark, tmp_path):
+    src = tmp_path / "data"
+    table(spark, "networks", [
+        {"network_id": 1, "name": "a", "address_space": ["10.0.0.0/16"]},
+        {"network_id": 2, "name": "b", "address_space": ["10.0.0.0/33"]},
+        {"network_id": 3, "name": "c", "address_space": []},
+    ]).write.parquet(str(src / "networks.parquet"))
+    out = tmp_path / "out"
+    got = {r["network_id"]: r["usable"] for r in pf.network_validation(spark, str(src), str(out)).collect()}
+    assert got == {1: True, 2: False, 3: False}
+    q = spark.read.parquet(*[str(p) for p in out.glob("network_validation/*/quarantine")])
+    assert {(r["network_id"], r["problem"]) for r in q.collect()} == {(2, "malformed"), (3, "no_address_space")}
