@@ -34,7 +34,7 @@ def containment_edges(snapshots: DataFrame) -> DataFrame:
     return child.join(parent, ["snapshot_date", "deployment_id", "name"]).select(*KEY).distinct()
 
 
-def transitive_closure(edges: DataFrame, work_dir: str, max_rounds: int = 10_000) -> DataFrame:
+def transitive_closure(edges: DataFrame, work_dir: str) -> DataFrame:
     """Every (snapshot_date, src, dst) with dst reachable from src, and the fewest hops."""
     spark = edges.sparkSession
     e = write_table(edges.filter(F.col("src") != F.col("dst")).select(*KEY).distinct(), f"{work_dir}/edges")
@@ -42,7 +42,9 @@ def transitive_closure(edges: DataFrame, work_dir: str, max_rounds: int = 10_000
     frontier = e
     reached = write_table(e.withColumn("hops", F.lit(1)), f"{work_dir}/reached_1")
     parts = [f"{work_dir}/reached_1"]
-    for hops in range(2, max_rounds + 1):
+    hops = 1
+    while True:
+        hops += 1
         nxt = frontier.select("snapshot_date", "src", F.col("dst").alias("mid")).join(step, ["snapshot_date", "mid"])
         nxt = nxt.select("snapshot_date", "src", F.col("next").alias("dst")).filter(F.col("src") != F.col("dst")).distinct()
         nxt = nxt.join(reached.select(*KEY), KEY, "left_anti")

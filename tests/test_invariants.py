@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lzaudit.landing_zone import BASELINE, LINK_RULES
-from lzaudit.operators import allowlist as al, inventory as inv, locks as lk
+from lzaudit.operators import allowlist as al, history as hi, inventory as inv, locks as lk
 from lzaudit.plans import access, flows
 from lzaudit.sources.tables import Estate, read_table
 from tests.build import table
@@ -69,3 +69,13 @@ def test_clean_snapshot_gives_no_findings(spark):
     findings = inv.inventory_findings(inv.validate_deployments(deps), rec, inv.audit_settings(snaps), inv.audit_links(rec, snaps))
     assert findings.count() == 0
     assert rec.filter("status = 'present'").count() == 19
+
+
+def test_merging_a_date_again_changes_nothing(spark, sf0001):
+    snaps = inv.one_per_snapshot_row(read_table(spark, sf0001, "resource_snapshots"))
+    days = sorted(r[0] for r in snaps.select("snapshot_date").distinct().collect())
+    state = None
+    for day in days:
+        state = hi.merge_snapshot(state, snaps.filter(F.col("snapshot_date") == day), day)
+    again = hi.merge_snapshot(state, snaps.filter(F.col("snapshot_date") == days[-1]), days[-1])
+    assert spark_rows(again.select(*hi.STATE_COLUMNS)) == spark_rows(state.select(*hi.STATE_COLUMNS))
