@@ -63,7 +63,6 @@ def flow_rule_audit(spark: SparkSession, data_dir: str, out_dir: str | None = No
     classification to run again.
     """
     est = Estate(spark, data_dir)
-    rl.check_rule_set(est.security_rules)
     verdicts = one_verdict_per_flow(
         est, ["flow_id", "ts", "network_id", "subnet", "direction", "protocol", "dst_port", "bytes", "priority", "rule_name", "verdict"]
     ).withColumn("event_date", F.to_date("ts"))
