@@ -22,12 +22,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-def keep_one(df: DataFrame, key: str | list[str]) -> DataFrame:
-    """One row per key, for tables whose rows sharing a key are copies."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a batch input read as fewer partitions than the cluster has cores.
 
