@@ -19,14 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lzaudit.llm.text import read
+from lzaudit.sources.storage import run_dir, write_table
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 ROUNDS = 25
-# How often a rule that votes calls a bad document bad, and a good one. The estimates stay within
-# these bounds, so that no rule turns around.
-HIT_RATE = (0.1, 0.95)
-FALSE_RATE = (0.001, 0.05)
+# Accuracies stay within these bounds, so that no rule decides alone and none turns around.
+ACCURACY = (0.6, 0.98)
 
 _SPACES = "[ \t\n\x0b\f\r]+"
 
@@ -39,28 +38,31 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def _repeated_words(words: Column, n: Column) -> Column:
     """Words that stand in a three-word window found twice or more.
 
-    Windows are sorted as 64-bit numbers: the hash, with the window's position in
-    the lowest bits. Equal windows are then neighbours.
+    Windows are compared by 64-bit hashes. Only where some repeat are they
+    sorted, each with its position in the lowest bits: equal ones are then
+    neighbours.
     """
-    def places(unit: Column) -> Column:
-        numbered = F.transform(
-            F.slice(words, 1, F.greatest(n - 2, F.lit(0)).cast("int")),
-            lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(-unit) + i,
+    def covered(windows: Column) -> Column:
+        unit = F.pow(F.lit(2.0), F.ceil(F.log2(n + F.lit(2)))).cast("long")
+
+        def near(x: Column, y: Column, unit: Column) -> Column:
+            return x.bitwiseXOR(y).between(0, unit - 1)
+
+        def places(unit: Column) -> Column:
+            keys = F.sort_array(F.transform(windows, lambda x, i: x.bitwiseAND(-unit) + i))
+            twins = _let(keys, lambda k: F.filter(k, lambda x, i: F.coalesce(near(x, F.get(k, i + 1), unit), F.lit(False)) | F.coalesce(near(x, F.get(k, i - 1), unit), F.lit(False))))
+            return F.sort_array(F.transform(twins, lambda x: x.bitwiseAND(unit - 1)))
+
+        start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end"))
+        total = F.aggregate(
+            _let(unit, places), start,
+            lambda seen, at: F.struct((seen["n"] + at + 3 - F.greatest(at, seen["end"])).alias("n"), (at + 3).alias("end")),
+            lambda seen: seen["n"],
         )
+        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0).cast("long")).otherwise(total)
 
-        def twins(keys: Column) -> Column:
-            same = lambda x, y: F.coalesce(x.bitwiseAND(-unit) == y.bitwiseAND(-unit), F.lit(False))
-            return F.filter(keys, lambda x, i: same(x, F.get(keys, i - 1)) | same(x, F.get(keys, i + 1)))
-
-        return F.sort_array(F.transform(_let(F.sort_array(numbered), twins), lambda x: x.bitwiseAND(unit - 1)))
-
-    unit = F.pow(F.lit(2.0), F.ceil(F.log2(n + F.lit(2)))).cast("long")
-    start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end"))
-    return F.aggregate(
-        _let(unit, places), start,
-        lambda seen, at: F.struct((seen["n"] + at + 3 - F.greatest(at, seen["end"])).alias("n"), (at + 3).alias("end")),
-        lambda seen: seen["n"],
-    )
+    each = F.slice(words, 1, F.greatest(n - 2, F.lit(0)).cast("int"))
+    return _let(F.transform(each, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))), covered)
 
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_capitals", "n_plain_words", "n_distinct_words", "n_repeat_words"]
@@ -108,61 +110,59 @@ def _rules() -> dict[str, Column]:
     }
 
 
-def _posterior(votes: dict[str, Column], prior: float, rates: dict[str, tuple[float, float]]) -> Column:
-    """Probability of good, given how often each rule votes bad on (bad, good) documents."""
+def _posterior(votes: dict[str, Column], prior: float, accuracy: dict[str, float]) -> Column:
+    """Probability of good, given the share of good documents and how often each rule's vote is right."""
     odds = F.lit(math.log(prior / (1 - prior)))
     for rule, vote in votes.items():
-        hit, false = rates[rule]
-        odds = odds + F.when(vote == -1, math.log(false / hit)).when(vote == 1, math.log((1 - false) / (1 - hit))).otherwise(0.0)
+        odds = odds + vote * math.log(accuracy[rule] / (1 - accuracy[rule]))
     return 1 / (1 + F.exp(-odds))
 
 
-def fit_rules(measured: DataFrame) -> tuple[float, dict[str, tuple[float, float]]]:
-    """The share of good documents and each rule's rates, from how often rules agree over all rows."""
+def fit_rules(measured: DataFrame) -> tuple[float, dict[str, float]]:
+    """The share of good documents and each rule's accuracy, from how often rules agree over all rows."""
     votes = _rules()
     patterns = measured.select(*(v.alias(r) for r, v in votes.items())).groupBy(*votes).count()
     patterns = measured.sparkSession.createDataFrame(patterns.collect(), patterns.schema).coalesce(1)
-    prior, rates = 0.8, dict.fromkeys(votes, (0.5, 0.02))
+    low, high = ACCURACY
+    prior, accuracy = 0.8, dict.fromkeys(votes, 0.8)
     for _ in range(ROUNDS):
-        good = _posterior({r: F.col(r) for r in votes}, prior, rates)
+        good = _posterior({r: F.col(r) for r in votes}, prior, accuracy)
         sums = {"n": F.sum("count"), "good": F.sum(good * F.col("count"))}
         for r in votes:
-            for side, share in (("bad", 1 - good), ("good", good)):
-                sums[f"{r}_{side}"] = F.sum(F.when(F.col(r) != 0, share * F.col("count")))
-                sums[f"{r}_{side}_hit"] = F.sum(F.when(F.col(r) == -1, share * F.col("count")))
-        s = patterns.agg(*(F.coalesce(v, F.lit(0.0)).alias(k) for k, v in sums.items())).first()
+            right = F.when(F.col(r) == 1, good).when(F.col(r) == -1, 1 - good)
+            sums |= {f"{r}_right": F.sum(right * F.col("count")), f"{r}_votes": F.sum(F.abs(r) * F.col("count"))}
+        s = patterns.agg(*(v.alias(k) for k, v in sums.items())).first()
         if not s.n:
             break
-        before = rates
+        before = accuracy
         prior = min(max(s.good / s.n, 0.05), 0.95)
-        rates = {
-            r: tuple(
-                min(max(s[f"{r}_{side}_hit"] / s[f"{r}_{side}"], low), high) if s[f"{r}_{side}"] else old
-                for side, (low, high), old in zip(("bad", "good"), (HIT_RATE, FALSE_RATE), before[r], strict=True)
-            )
-            for r in votes
-        }
-        if max(abs(x - y) for r in votes for x, y in zip(rates[r], before[r], strict=True)) < 1e-4:
+        accuracy = {r: min(max(s[f"{r}_right"] / s[f"{r}_votes"], low), high) if s[f"{r}_votes"] else before[r] for r in votes}
+        if max(abs(accuracy[r] - before[r]) for r in votes) < 1e-3:
             break
-    return prior, rates
+    return prior, accuracy
+
+
+def judge_measures(measured: DataFrame) -> DataFrame:
+    """Add base_failed, quality (posterior probability) and kept to rows that carry the measures."""
+    prior, accuracy = fit_rules(measured)
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    quality = _posterior(_rules(), prior, accuracy)
+    return measured.withColumns({"base_failed": failed, "quality": quality, "kept": ~failed & (quality >= 0.5)})
 
 
 def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the measures, base_failed, quality (posterior probability) and kept to every row.
+    """Add the measures, base_failed, quality and kept to every row of ``docs``.
 
     A text of under 50 words, or with over half its words in repeated three-word
     windows, fails at once. Null and empty texts have no words and fail. Existing
-    columns with those names are replaced; repeated rows are judged alike.
+    columns with those names are replaced; repeated rows are judged alike. The
+    texts are read twice: to fit the rules and to judge.
     """
-    measured = measure(docs, text)
-    prior, rates = fit_rules(measured)
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return measured.withColumns({"base_failed": failed, "quality": _posterior(_rules(), prior, rates)}).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)
-    )
+    return judge_measures(measure(docs, text))
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document and whether the weighed rules keep it."""
-    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"]
-    return judge_quality(read(spark, data_dir, "documents").select("doc_id", "text")).select(*columns)
+    measured = measure(read(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    judged = judge_measures(write_table(measured, f"{run_dir(spark, 'quality_rules')}/measures"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
