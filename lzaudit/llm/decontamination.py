@@ -179,6 +179,21 @@ def cut_spans(text: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
+def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` with all benchmark passages cut out of ``text``, and ``n_chars``, if there, counted anew.
+
+    A document that consists of such passages alone is dropped; all others stay,
+    untouched where they hold none.
+    """
+    found = find_passages(docs, benchmark, out="_found")
+    hit = F.size("_found.spans") > 0
+    found = found.withColumn("_clean", F.when(hit, cut_spans("text", "_found.spans")).otherwise(F.col("text")))
+    found = found.filter(~hit | (F.col("_clean") != "")).withColumn("text", F.col("_clean"))
+    if "n_chars" in docs.columns:
+        found = found.withColumn("n_chars", F.when(hit, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return found.select(docs.columns)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document stand in benchmark passages, and from which items."""
     docs = find_passages(read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "benchmark"))

@@ -23,7 +23,7 @@ SAMPLE_DOCUMENTS = 200
 SAMPLE_CHARS = 600
 # Texts are compressed in pieces: beyond one, a text would serve as its own dictionary.
 PIECE_BYTES = 4096
-LEVEL = 3
+LEVEL = 9
 # The second-best size must be larger by this share of the best.
 MIN_MARGIN = 0.002
 

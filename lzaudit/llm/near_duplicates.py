@@ -218,6 +218,19 @@ def near_duplicate_groups(docs: DataFrame, work_dir: str, size: int = 5, percent
     return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, work_dir: str, size: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group, with all columns.
+
+    Rows that repeat a doc_id are one document, and one of them stays. Documents
+    without an id or without words are in no group and stay.
+    """
+    groups = write_table(near_duplicate_groups(docs.select("doc_id", "text"), work_dir, size, percent), f"{work_dir}/kept")
+    per_id = groups.filter("doc_id is not null").groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
+    special = write_table(per_id.filter("not kept or rows > 1"), f"{work_dir}/special")
+    repeated = docs.join(special.filter("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(special.select("doc_id"), "doc_id", "left_anti").select(docs.columns).unionByName(repeated.select(docs.columns))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicate_groups(read(spark, data_dir, "documents"), run_dir(spark, "near_duplicates"), size=3, percent=85)
