@@ -20,17 +20,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input read as fewer partitions than the cluster has cores.
-
-    A few large files give a few scan tasks; the per-row work of the flow
-    audits is CPU-bound, so it is spread round-robin over the default
-    parallelism first. Inputs of many files already have more partitions
-    than cores and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
