@@ -144,8 +144,9 @@ def fit_rules(measured: DataFrame) -> tuple[float, dict[str, float]]:
 
 def judge_measures(measured: DataFrame) -> DataFrame:
     """Add base_failed, quality (posterior probability) and kept to rows that carry the measures."""
-    prior, accuracy = fit_rules(measured)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    # What fails at once teaches the rules nothing about the rest.
+    prior, accuracy = fit_rules(measured.filter(~failed))
     quality = _posterior(_rules(), prior, accuracy)
     return measured.withColumns({"base_failed": failed, "quality": quality, "kept": ~failed & (quality >= 0.5)})
 
