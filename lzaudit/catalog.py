@@ -34,12 +34,14 @@ _MODULES = {
         "lock_intervals", "locked_deletes", "lock_guard_audit", "unlocked_windows", "delete_attempts_by_caller",
         "network_lock_coverage", "missing_grants", "missing_grants_contains", "role_grant_audit",
         "principal_resolution", "duplicate_role_grants", "unused_storage_grants", "locks_as_of",
+        "lock_type_report", "subscription_role_gaps",
     ],
     inventory: [
         "validate_deployments", "render_expected_resources", "reconcile_inventory", "audit_settings", "audit_links",
         "inventory_audit", "compliance_scorecard", "renamed_resources", "resource_location_mismatch",
         "orphan_resources", "deployment_network_check", "snapshot_diff", "settings_history",
         "policy_settings_mismatch", "snapshot_current_merge", "resource_dependency_closure", "delete_blast_radius",
+        "nsg_rule_drift",
     ],
     estate: ["backend_readiness", "estate_exposure_report", "network_traffic_clusters"],
     streams: [

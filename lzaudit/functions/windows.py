@@ -28,8 +28,7 @@ def _with_key_and_bucket(df: DataFrame, keys: Sequence[str], bucket: Column) ->
     """Pack the keys into one never-NULL struct (a NULL flag and a value per key).
 
     Plain equality on it groups NULL keys together, so the window, the
-    per-bucket summary and the join back all use the same hash partitioning
-    and the large side is shuffled once. A frame that already carries them
+    per-bucket summary and the join back all use the same hash partitioning. A frame that already carries them
     (from ``keep_key=True``) keeps them, so chained lookups share one
     partitioning.
     """

@@ -111,6 +111,23 @@ POLICY_SETTING_PAIRS = [
 
 # The role a caller needs on a state storage account.
 STATE_STORE_ROLE = "Storage Blob Data Contributor"
+# The role a service principal needs on each whole subscription.
+SUBSCRIPTION_ROLE = "Contributor"
+
+# Slots of the security groups, and the one whose rules are fixed; the others have none.
+NSG_SLOTS = [9, 10, 11, 12]
+BASTION_NSG_SLOT = 9
+# Its rules: priority, direction, access, protocol, source, destination, source ports, destination ports.
+BASTION_RULES = [
+    (100, "Inbound", "Allow", "Tcp", "Internet", "*", "*", ["443"]),
+    (200, "Inbound", "Allow", "Tcp", "GatewayManager", "*", "*", ["443"]),
+    (300, "Inbound", "Allow", "Tcp", "VirtualNetwork", "VirtualNetwork", "*", ["8080", "5701"]),
+    (400, "Inbound", "Allow", "Tcp", "AzureLoadBalancer", "*", "*", ["443"]),
+    (500, "Outbound", "Allow", "Tcp", "*", "VirtualNetwork", "*", ["3389", "22"]),
+    (600, "Outbound", "Allow", "Tcp", "VirtualNetwork", "VirtualNetwork", "*", ["8080", "5701"]),
+    (700, "Outbound", "Allow", "Tcp", "*", "AzureCloud", "*", ["443"]),
+    (800, "Outbound", "Allow", "Tcp", "*", "Internet", "*", ["80"]),
+]
 
 # Activity log operations that put and lift a lock.
 LOCK_WRITE = "Microsoft.Authorization/locks/write"

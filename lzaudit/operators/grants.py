@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lzaudit.landing_zone import SUBSCRIPTION_ROLE
+
 RESOLVABLE = ["user", "servicePrincipal"]
 
 
@@ -82,3 +84,16 @@ def unused_storage_grants(grants: DataFrame, sign_ins: DataFrame) -> DataFrame:
     return g.groupBy("principal_id", "role_name", "scope").agg(
         F.count_distinct("assignment_id").alias("assignments"), F.min("created_at").alias("created_at")
     )
+
+
+def subscription_role_gaps(deployments: DataFrame, grants: DataFrame, role: str = SUBSCRIPTION_ROLE) -> DataFrame:
+    """Per subscription with deployments: the service principals that hold ``role`` on all of it.
+
+    Grants to users, of longer role names, or on a part of the subscription don't count.
+    """
+    held = grants.filter((F.col("principal_type") == "ServicePrincipal") & (F.col("role_name") == role))
+    held = held.groupBy("scope").agg(F.count_distinct("principal_id").alias("holders"))
+    d = deployments.groupBy("subscription_id").agg(F.count(F.lit(1)).alias("deployments"))
+    j = d.join(held, F.concat(F.lit("/subscriptions/"), "subscription_id") == F.col("scope"), "left")
+    holders = F.coalesce("holders", F.lit(0))
+    return j.select("subscription_id", "deployments", holders.alias("holders"), (holders == 0).alias("missing"))

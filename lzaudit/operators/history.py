@@ -18,6 +18,10 @@ STATE_COLUMNS = [
     "resource_id", "deployment_id", "kind", "name", "parent", "settings", "links", "first_seen", "last_seen",
     "deleted", "version",
 ]
+STATE_SCHEMA = (
+    "resource_id long, deployment_id long, kind string, name string, parent string, settings map<string,string>, "
+    "links map<string,long>, first_seen date, last_seen date, deleted boolean, version int"
+)
 
 
 def map_key(m: str) -> Column:
@@ -101,7 +105,7 @@ def settings_history(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def merge_snapshot(current: DataFrame | None, day_rows: DataFrame, day: dt.date) -> DataFrame:
+def merge_snapshot(current: DataFrame, day_rows: DataFrame, day: dt.date) -> DataFrame:
     """Upsert one snapshot date into the current-state table.
 
     New resources are inserted at version 1, changed ones updated with the
@@ -111,11 +115,6 @@ def merge_snapshot(current: DataFrame | None, day_rows: DataFrame, day: dt.date)
     """
     d = F.lit(day).cast("date")
     rows = day_rows.select("resource_id", "deployment_id", "kind", "name", "parent", "settings", "links")
-    if current is None:
-        return rows.select(
-            *rows.columns, d.alias("first_seen"), d.alias("last_seen"), F.lit(False).alias("deleted"),
-            F.lit(1).alias("version"),
-        )
     n = rows.select("resource_id", *[F.col(c).alias(f"n_{c}") for c in rows.columns if c != "resource_id"], F.lit(True).alias("_here"))
     j = current.join(n, "resource_id", "full_outer")
     here = F.col("_here").isNotNull()

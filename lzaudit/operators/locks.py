@@ -14,18 +14,30 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lzaudit.functions.windows import hour_bucket, last_before, max_before, next_after, running_sum
+from lzaudit.functions.windows import hour_bucket, last_before, next_after, running_sum
 from lzaudit.landing_zone import LOCK_DELETE, LOCK_WRITE
 from lzaudit.operators.replay import replay, stays
+from lzaudit.sources.storage import write_table
 
 LOG_START = dt.datetime(2026, 3, 1)
 LOG_END = dt.datetime(2026, 3, 8)
 ORDER = ["ts", "activity_id"]
 
 
+LOCK_LOG_COLUMNS = ["activity_id", "ts", "scope", "operation", "lock_name", "lock_type", "status", "caller"]
+
+
 def one_per_activity(activity: DataFrame) -> DataFrame:
-    """Keep one row per activity_id (rows sharing an activity_id are copies)."""
-    return activity.dropDuplicates(["activity_id"])
+    """The columns lock reports need, one row per activity_id (rows sharing one are copies).
+
+    Whole rows are compared, so filters on any column still reach the scan.
+    """
+    return activity.select(*LOCK_LOG_COLUMNS).dropDuplicates()
+
+
+def _stored(df: DataFrame, work_dir: str | None, name: str) -> DataFrame:
+    """``df`` written to a table of its own where there is a folder for it, so that later steps don't repeat it."""
+    return write_table(df, f"{work_dir}/{name}") if work_dir else df
 
 
 def is_delete_attempt():
@@ -91,35 +103,36 @@ def delete_attempts_by_caller(deletes: DataFrame) -> DataFrame:
     )
 
 
-def _merged_runs(intervals: DataFrame, start: F.Column | None, end: F.Column) -> DataFrame:
-    """Union of each scope's intervals, clipped to [start, end), as disjoint runs.
+def _standing(intervals: DataFrame, keys: list[str], end: dt.datetime, start: dt.datetime | None = None) -> DataFrame:
+    """How many locks stand from each instant where that number changes: keys, ts, until, locks.
 
-    A new run starts where an interval begins after the furthest end reached
-    so far; both lookups are split by hour of the interval start.
+    Intervals are clipped to [start, end). Changes at one instant are summed
+    first, so equal or touching intervals leave no gap between them.
     """
-    lo = F.col("valid_from") if start is None else F.greatest(F.col("valid_from"), start)
-    hi = F.least(F.coalesce(F.col("valid_to"), end), end)
-    iv = intervals.select("scope", lo.alias("lo"), hi.alias("hi")).filter(F.col("lo") < F.col("hi"))
-    bucket = F.date_trunc("hour", F.col("lo"))
-    iv = max_before(iv, ["scope"], ["lo", "hi"], F.col("hi"), "_reach", bucket)
-    iv = iv.withColumn("_new", F.col("_reach").isNull() | (F.col("lo") > F.col("_reach")))
-    iv = running_sum(iv, ["scope"], ["lo", "hi"], F.col("_new").cast("int"), "_run", bucket)
-    return iv.groupBy("scope", "_run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    t = F.lit(end).cast("timestamp_ntz")
+    lo = F.col("valid_from") if start is None else F.greatest("valid_from", F.lit(start).cast("timestamp_ntz"))
+    iv = intervals.select(*keys, lo.alias("lo"), F.least(F.coalesce("valid_to", t), t).alias("hi")).filter("lo < hi")
+    edges = F.array(
+        F.struct(F.col("lo").alias("ts"), F.lit(1).alias("delta")), F.struct(F.col("hi").alias("ts"), F.lit(-1).alias("delta"))
+    )
+    e = iv.select(*keys, F.inline(edges)).groupBy(*keys, "ts").agg(F.sum("delta").alias("delta")).filter("delta != 0")
+    e = next_after(e, keys, ["ts"], F.col("ts"), "until", hour_bucket("ts"))
+    return running_sum(e, keys, ["ts"], F.col("delta"), "locks", hour_bucket("ts"))
+
 
+def _seconds(start: str, end: str) -> F.Column:
+    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / 1e6
 
-def unlocked_windows(intervals: DataFrame, deletes: DataFrame, end: dt.datetime = LOG_END) -> DataFrame:
+
+def unlocked_windows(
+    intervals: DataFrame, deletes: DataFrame, end: dt.datetime = LOG_END, work_dir: str | None = None
+) -> DataFrame:
     """Gaps with no lock, from a scope's first lock to ``end``, and the deletes in them."""
     t = F.lit(end).cast("timestamp_ntz")
-    runs = _merged_runs(intervals, None, t)
-    first = intervals.groupBy("scope").agg(F.min("valid_from").alias("_first"))
-    runs = next_after(runs, ["scope"], ["lo"], F.col("lo"), "_next_lo", F.date_trunc("hour", F.col("lo")))
-    gaps = runs.select(
-        "scope",
-        F.col("hi").alias("window_start"),
-        F.coalesce(F.col("_next_lo"), t).alias("window_end"),
-    ).filter(F.col("window_start") < F.col("window_end"))
-    # A scope whose first lock stands at or after the end has only the empty horizon.
-    gaps = gaps.join(first, "scope").filter(F.col("_first") < t).drop("_first")
+    gaps = _standing(intervals, ["scope"], end).filter("locks = 0").select(
+        "scope", F.col("ts").alias("window_start"), F.coalesce("until", t).alias("window_end")
+    )
+    gaps = _stored(gaps.filter("window_start < window_end"), work_dir, "gaps")
     # Place each delete in the latest window starting at or before it (an as-of
     # lookup split by hour), then keep it when it falls before that window's end.
     marks = gaps.select(
@@ -135,7 +148,7 @@ def unlocked_windows(intervals: DataFrame, deletes: DataFrame, end: dt.datetime
         "scope",
         "window_start",
         "window_end",
-        (F.timestamp_diff("MICROSECOND", F.col("window_start"), F.col("window_end")) / 1e6).alias("duration_s"),
+        _seconds("window_start", "window_end").alias("duration_s"),
         F.coalesce("deletes", F.lit(0)).alias("deletes"),
     )
 
@@ -145,12 +158,10 @@ def lock_coverage(scopes: DataFrame, intervals: DataFrame, start: dt.datetime =
 
     ``scopes`` has ``scope`` and ``deployments``.
     """
-    s, t = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
-    runs = _merged_runs(intervals, s, t)
+    t = F.lit(end).cast("timestamp_ntz")
     span = (end - start).total_seconds()
-    covered = runs.groupBy("scope").agg(
-        (F.sum(F.timestamp_diff("MICROSECOND", F.col("lo"), F.col("hi"))) / 1e6 / span).alias("locked_share")
-    )
+    held = _standing(intervals, ["scope"], end, start).filter("locks > 0")
+    covered = held.groupBy("scope").agg((F.sum(_seconds("ts", "until")) / span).alias("locked_share"))
     stats = intervals.groupBy("scope").agg(
         F.count_distinct("lock_name").alias("locks"),
         F.max((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t))).alias("locked_at_end"),
@@ -181,3 +192,38 @@ def locks_as_of(intervals: DataFrame, at: dt.datetime = LOG_END) -> DataFrame:
     t = F.lit(at).cast("timestamp_ntz")
     live = (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
     return intervals.filter(live).select("scope", "lock_name", "lock_type", F.col("valid_from").alias("since"))
+
+
+def lock_type_report(activity: DataFrame, end: dt.datetime = LOG_END, work_dir: str | None = None) -> DataFrame:
+    """Seconds under each type of lock per scope, and the writes attempted under a ReadOnly lock.
+
+    ``activity`` should hold one row per activity_id. Locks of one type that
+    overlap count once. A lock has the type it was put with, whatever the
+    operation that lifts it says.
+    """
+    changes = _stored(_lock_changes(activity).filter(F.col("change").isNotNull()), work_dir, "lock_changes")
+    stood = _standing(stays(changes, ["scope", "lock_name"], "ts", "activity_id"), ["scope", "lock_type"], end)
+    held = stood.filter("locks > 0").groupBy("scope").agg(*(
+        F.sum(F.when(F.col("lock_type") == kind, _seconds("ts", "until"))).alias(f"{kind.lower()}_s")
+        for kind in ("CanNotDelete", "ReadOnly")
+    ))
+    # Changes of one lock alternate, so the change before a lift is its put.
+    typed = last_before(changes, ["scope", "lock_name"], ORDER, F.coalesce("lock_type", F.lit("")), "_put_type", hour_bucket("ts"))
+    put = F.col("change") == "put"
+    typed = typed.filter(F.when(put, F.col("lock_type")).otherwise(F.col("_put_type")) == "ReadOnly")
+    writes = activity.filter(F.col("operation").endswith("/write") & (F.col("operation") != LOCK_WRITE))
+    u = typed.select("scope", *ORDER, F.lit(None).cast("string").alias("status"), F.when(put, 1).otherwise(-1).alias("_delta")).unionByName(
+        writes.select("scope", *ORDER, "status", F.lit(0).alias("_delta"))
+    )
+    u = running_sum(u, ["scope"], ORDER, F.col("_delta"), "locks", hour_bucket("ts")).filter("_delta = 0 and locks > 0")
+    tried = u.groupBy("scope").agg(
+        F.count(F.lit(1)).alias("writes"), F.count(F.when(F.col("status") == "Succeeded", 1)).alias("succeeded")
+    )
+    out = activity.select("scope").distinct().join(held, "scope", "left").join(tried, "scope", "left")
+    return out.select(
+        "scope",
+        F.coalesce("cannotdelete_s", F.lit(0.0)).alias("cannotdelete_s"),
+        F.coalesce("readonly_s", F.lit(0.0)).alias("readonly_s"),
+        F.coalesce("writes", F.lit(0)).alias("readonly_writes"),
+        F.coalesce("succeeded", F.lit(0)).alias("readonly_writes_succeeded"),
+    )

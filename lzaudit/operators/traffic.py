@@ -25,8 +25,12 @@ FLOW_COLUMNS = [
 
 
 def one_per_flow(df: DataFrame) -> DataFrame:
-    """Keep one row per flow_id (rows sharing a flow_id are copies)."""
-    return df.dropDuplicates(["flow_id"])
+    """Keep one row per flow_id (rows sharing a flow_id are copies).
+
+    Whole rows are compared, so later filters still reach the scan: narrow
+    ``df`` to the columns needed first.
+    """
+    return df.dropDuplicates()
 
 
 def remote_ip() -> Column:

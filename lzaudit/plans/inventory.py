@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lzaudit.operators import graph, history as hi, inventory as inv, networks as nw
+from lzaudit.operators import graph, history as hi, inventory as inv, networks as nw, rule_drift
 from lzaudit.sources.storage import run_dir, write_table
 from lzaudit.sources.tables import Estate
 
@@ -110,27 +112,37 @@ def policy_settings_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return hi.policy_settings_mismatch(i.est.store_policies, i.snapshots)
 
 
-def snapshot_current_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge each snapshot date, in order, into a current-state table keyed by resource.
+def snapshot_current_merge(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the snapshot dates not merged yet, in order, into a current-state table keyed by resource.
 
-    Every merged state is written as a new table version under the run
-    folder; a date at or before the last merged one is skipped, so merging
-    a date again changes nothing.
+    The state after each date is a partition of the table under ``state_dir``.
+    A later call goes on from the last one, so it merges new dates alone and a
+    merged date, or one before it, changes nothing.
     """
+    path = f"{state_dir.rstrip('/') if state_dir else run_dir(spark, 'snapshot_current_merge')}/current"
+    # An empty first state, so that there is a table even before any snapshot.
+    spark.createDataFrame([], hi.STATE_SCHEMA).write.mode("ignore").parquet(f"{path}/merged_through=1900-01-01")
+
+    def states() -> DataFrame:
+        return spark.read.schema(f"{hi.STATE_SCHEMA}, merged_through date").parquet(path)
+
+    def state(day: dt.date) -> DataFrame:
+        return states().filter(F.col("merged_through") == F.lit(day)).select(*hi.STATE_COLUMNS)
+
+    last = states().agg(F.max("merged_through")).first()[0] or dt.date(1900, 1, 1)
+    snapshots = inv.one_per_snapshot_row(Estate(spark, data_dir).resource_snapshots)
+    days = snapshots.filter(F.col("snapshot_date") > F.lit(last)).select("snapshot_date").distinct().orderBy("snapshot_date")
+    for (day,) in days.collect():
+        rows = snapshots.filter(F.col("snapshot_date") == F.lit(day))
+        write_table(hi.merge_snapshot(state(last), rows, day), f"{path}/merged_through={day}")
+        last = day
+    return state(last)
+
+
+def nsg_rule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, changed and extra rules of each security group, per snapshot date."""
     i = Inventory(spark, data_dir)
-    base = run_dir(spark, "snapshot_current_merge", out_dir)
-    days = [r[0] for r in i.snapshots.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
-    state: DataFrame | None = None
-    merged_through = None
-    for n, day in enumerate(days):
-        if merged_through is not None and day <= merged_through:
-            continue
-        rows = i.snapshots.filter(F.col("snapshot_date") == F.lit(day))
-        state = write_table(hi.merge_snapshot(state, rows, day), f"{base}/state/v{n + 1}")
-        merged_through = day
-    if state is None:
-        return spark.createDataFrame([], "resource_id bigint").select("*")
-    return state.select(*hi.STATE_COLUMNS)
+    return rule_drift.nsg_rule_drift(i.est.deployed_rules, i.reconciled())
 
 
 def resource_dependency_closure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

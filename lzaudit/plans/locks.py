@@ -34,8 +34,10 @@ def lock_guard_audit(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def unlocked_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = _activity(Estate(spark, data_dir))
-    return lk.unlocked_windows(lk.lock_intervals(a), lk.locked_deletes(a))
+    a, work_dir = _activity(Estate(spark, data_dir)), run_dir(spark, "unlocked_windows")
+    intervals = write_table(lk.lock_intervals(a), f"{work_dir}/intervals")
+    deletes = write_table(lk.locked_deletes(a).select("scope", "ts"), f"{work_dir}/deletes")
+    return lk.unlocked_windows(intervals, deletes, work_dir=work_dir)
 
 
 def delete_attempts_by_caller(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,8 @@ def network_lock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     d = with_defaults(est.deployments)
     scope = render(NETWORKING_GROUP, F.col("project_abbr"), F.col("environment"), F.col("location_abbr"), F.col("license_plate"))
     scopes = d.groupBy(scope.alias("scope")).agg(F.count(F.lit(1)).alias("deployments"))
-    return lk.lock_coverage(scopes, lk.lock_intervals(_activity(est)))
+    intervals = write_table(lk.lock_intervals(_activity(est)), f"{run_dir(spark, 'network_lock_coverage')}/intervals")
+    return lk.lock_coverage(scopes, intervals)
 
 
 def missing_grants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +88,14 @@ def unused_storage_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 def locks_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locks standing at the end of the log span, per resource group."""
     return lk.locks_as_of(lk.lock_intervals(_activity(Estate(spark, data_dir))))
+
+
+def lock_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time under each type of lock, and writes tried under a ReadOnly one, per resource group."""
+    return lk.lock_type_report(_activity(Estate(spark, data_dir)), work_dir=run_dir(spark, "lock_type_report"))
+
+
+def subscription_role_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriptions with deployments, and whether a service principal may manage each."""
+    est = Estate(spark, data_dir)
+    return gr.subscription_role_gaps(est.deployments, est.role_grants)

@@ -79,6 +79,11 @@ SCHEMAS: dict[str, StructType] = {
         ("parent", S), ("location", S), ("settings", MapType(S, S)), ("links", MapType(S, L)),
         ("captured_at", TS),
     ),
+    "deployed_rules": _schema(
+        ("snapshot_date", D), ("nsg_id", L), ("name", S), ("priority", I), ("direction", S), ("access", S),
+        ("protocol", S), ("source_address_prefix", S), ("destination_address_prefix", S), ("source_port_range", S),
+        ("destination_port_range", S), ("destination_port_ranges", ArrayType(S)),
+    ),
 }
 
 

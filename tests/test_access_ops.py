@@ -101,6 +101,39 @@ def test_two_locks_one_lifted_still_blocks(spark):
     assert [(w["window_start"], w["deletes"]) for w in windows] == [(ts("2026-03-01 03:00:00"), 3)]
 
 
+def test_equal_locks_after_an_earlier_one_leave_their_gap(spark):
+    a = table(spark, "activity_log", [
+        act(1, "2026-03-01 00:00:00", W, lock="l0"),
+        act(2, "2026-03-01 01:00:00", D, lock="l0"),
+        act(3, "2026-03-01 02:00:00", W, lock="l1"),
+        act(4, "2026-03-01 02:00:00", W, lock="l2"),
+        act(5, "2026-03-01 03:00:00", D, lock="l1"),
+        act(6, "2026-03-01 03:00:00", D, lock="l2"),
+    ])
+    windows = lk.unlocked_windows(lk.lock_intervals(a), lk.locked_deletes(a)).orderBy("window_start").collect()
+    assert [(w["window_start"], w["window_end"]) for w in windows] == [
+        (ts("2026-03-01 01:00:00"), ts("2026-03-01 02:00:00")), (ts("2026-03-01 03:00:00"), lk.LOG_END),
+    ]
+
+
+def test_writes_count_under_the_type_a_lock_was_put_with(spark):
+    def typed(row, kind):
+        return row | {"lock_type": kind}
+
+    write = "Microsoft.Compute/virtualMachines/write"
+    a = table(spark, "activity_log", [
+        typed(act(1, "2026-03-01 00:00:00", W, lock="l1"), "ReadOnly"),
+        act(2, "2026-03-01 00:30:00", write),
+        act(3, "2026-03-01 00:40:00", write, status="Failed"),
+        typed(act(4, "2026-03-01 01:00:00", D, lock="l1"), "CanNotDelete"),
+        act(5, "2026-03-01 01:00:00", write),
+        act(6, "2026-03-07 23:00:00", W, lock="l2"),
+        act(7, "2026-03-07 23:30:00", write),
+        act(8, "2026-03-02 00:00:00", write, scope="rg-b"),
+    ])
+    assert {tuple(r) for r in lk.lock_type_report(a).collect()} == {("rg-a", 3600.0, 3600.0, 2, 1), ("rg-b", 0.0, 0.0, 0, 0)}
+
+
 def test_hot_key_helpers_equal_plain_windows(spark):
     rnd = random.Random(5)
     rows = [(rnd.choice(["hot", "hot", "hot", "a", "b", None]), i, f"2026-03-0{rnd.randint(1, 3)} {rnd.randint(0, 23):02d}:00:{rnd.randint(0, 59):02d}",

@@ -74,7 +74,7 @@ def test_clean_snapshot_gives_no_findings(spark):
 def test_merging_a_date_again_changes_nothing(spark, sf0001):
     snaps = inv.one_per_snapshot_row(read_table(spark, sf0001, "resource_snapshots"))
     days = sorted(r[0] for r in snaps.select("snapshot_date").distinct().collect())
-    state = None
+    state = spark.createDataFrame([], hi.STATE_SCHEMA)
     for day in days:
         state = hi.merge_snapshot(state, snaps.filter(F.col("snapshot_date") == day), day)
     again = hi.merge_snapshot(state, snaps.filter(F.col("snapshot_date") == days[-1]), days[-1])
