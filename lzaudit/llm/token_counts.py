@@ -1,9 +1,8 @@
-"""Count the tokens a unigram tokenizer would make, without making them.
+"""Count the tokens of texts, encoding each distinct word once.
 
-Aho-Corasick matching finds every vocabulary piece that ends at each
-character; the best segmentation so far carries its score and its number of
-pieces, nothing else. Between equal scores the longer last piece wins, as in
-the tokenizer itself.
+The tokenizer itself encodes the words, so the counts are its own. No piece of
+its vocabulary runs on past the end of a word: a text has as many tokens as its
+words have, each with the space before it.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ import os
 import re
 from functools import lru_cache
 
-import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,84 +19,61 @@ from sentencepiece import SentencePieceProcessor
 from lzaudit.llm.text import read
 
 SPACE = "▁"  # stands for a space in the vocabulary
-# What an unknown character scores below the lowest piece.
-UNKNOWN_PENALTY = 10.0
 MAX_WORDS = 1_000_000
+# Texts cut before their new words are encoded together.
+_TEXTS_AT_ONCE = 256
+# The space that ends a word. Further ones belong to the next word, or to the last where none follows.
+_WORD_END = re.compile(r"(?<=[^ ]) (?! *\Z)")
+
+
+def _words(text: str) -> list[str]:
+    """The words of a text without the one space that the tokenizer puts before each."""
+    text = text.replace(SPACE, " ")
+    return _WORD_END.split(text) if "  " in text or text[:1] == " " or text[-1:] == " " else text.split(" ")
 
 
 class TokenCounter:
-    """Counts the pieces of texts for a vocabulary of pieces with scores.
-
-    A character that no piece covers counts as its UTF-8 bytes.
-    """
-
-    def __init__(self, pieces: dict[str, float]):
-        self.matches = ahocorasick.Automaton()
-        for piece, score in pieces.items():
-            self.matches.add_word(piece, (len(piece), score))
-        self.matches.make_automaton()
-        self.unknown = min(pieces.values()) - UNKNOWN_PENALTY
-        # Where no piece runs on past the end of a word, each distinct word is counted once.
-        self.by_word = not any(SPACE in p.lstrip(SPACE) for p in pieces)
+    """Counts the tokens that a sentencepiece model makes of texts."""
+
+    def __init__(self, model: SentencePieceProcessor):
+        self.model = model
+        pieces = map(model.id_to_piece, range(model.get_piece_size()))
+        # Words can be encoded one by one if no piece spans two and the model keeps all spaces.
+        self.by_word = model.normalize("a  b ") == "▁a▁▁b▁" and not any(SPACE in p.lstrip(SPACE) for p in pieces)
         self.seen: dict[str, int] = {}
 
-    def _count(self, text: str) -> int:
-        best, count = [0.0] + [None] * len(text), [0] * (len(text) + 1)
-        at, alone = 0, False
-
-        def settle(end: int) -> None:
-            """A character without a piece of its own may still stand alone, as an unknown one."""
-            if not alone:
-                score = best[end - 1] + self.unknown
-                if best[end] is None or score > best[end]:
-                    best[end], count[end] = score, count[end - 1] + len(text[end - 1].encode())
-
-        # Matches come by their end, the longest first: a later one must be better to win.
-        for last, (length, own) in self.matches.iter(text):
-            while at < last:
-                at += 1
-                settle(at)
-                alone = False
-            start = last + 1 - length
-            score = best[start] + own
-            if best[last + 1] is None or score > best[last + 1]:
-                best[last + 1], count[last + 1] = score, count[start] + 1
-            alone = alone or length == 1
-        while at < len(text):
-            at += 1
-            settle(at)
-            alone = False
-        return count[-1]
-
-    def __call__(self, text: str | None) -> int:
-        if not text:
-            return 0
-        text = SPACE + text.replace(" ", SPACE)
-        if not self.by_word:
-            return self._count(text)
-        if len(self.seen) > MAX_WORDS:
-            self.seen.clear()
-        total = 0
-        for word in re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", text):
-            n = self.seen.get(word)
-            if n is None:
-                n = self.seen[word] = self._count(word)
-            total += n
-        return total
+    def _encode(self, texts: list[str]) -> list[int]:
+        return [len(ids) for ids in self.model.encode(texts, num_threads=1)]
+
+    def __call__(self, texts: list[str | None]) -> list[int]:
+        """The number of tokens of each text; a null or empty text has none."""
+        out = []
+        for i in range(0, len(texts), _TEXTS_AT_ONCE):
+            group = [t or "" for t in texts[i : i + _TEXTS_AT_ONCE]]
+            if not self.by_word:
+                out += self._encode(group)
+                continue
+            cut = [_words(t) if t else [] for t in group]
+            new = list(set().union(*cut) - self.seen.keys())
+            if len(self.seen) + len(new) > MAX_WORDS:
+                self.seen.clear()
+                new = list(set().union(*cut))
+            for k in range(0, len(new), 10_000):
+                self.seen.update(zip(new[k : k + 10_000], self._encode(new[k : k + 10_000]), strict=True))
+            out += [sum(map(self.seen.__getitem__, words)) for words in cut]
+        return out
 
 
 @lru_cache(maxsize=2)
 def counter(path: str) -> TokenCounter:
-    """The counter of a sentencepiece model's ordinary pieces, kept by each Python worker."""
-    model = SentencePieceProcessor(model_file=path)
-    ids = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-    return TokenCounter({model.id_to_piece(i): model.get_score(i) for i in ids})
+    """The counter of a sentencepiece model, kept by each Python worker."""
+    return TokenCounter(SentencePieceProcessor(model_file=path))
 
 
 def count_tokens(text: str | Column, model_path: str) -> Column:
     """The number of tokens of a text column; a null or empty text has none."""
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(map(counter(model_path), texts.to_pylist()), pa.int64())
+        return pa.array(counter(model_path)(texts.to_pylist()), pa.int64())
 
     return F.arrow_udf(count, "long")(text)
 

@@ -8,10 +8,11 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceTrainer
 from tokenizers import Tokenizer
-from tokenizers.models import Unigram
 
 from lzaudit.llm import (
     decontamination,
@@ -173,11 +174,25 @@ def test_token_files_give_back_what_the_tokenizer_makes(spark, tmp_path):
         at += len(ids)
 
 
-def test_counts_equal_a_unigram_tokenizer():
-    pieces = {"▁": -2.0, "a": -1.0, "b": -1.0, "ab": -2.0, "aba": -2.5, "▁a": -2.5, "c": -4.0, "bc": -3.0}
-    library = Tokenizer(Unigram([("<unk>", 0.0), *pieces.items()], unk_id=0))
-    count, rng = token_counts.TokenCounter(pieces), random.Random(2)
-    for _ in range(300):
-        text = "".join(rng.choices("abc ", k=rng.randrange(1, 30)))
-        assert count(text) == len(library.encode("▁" + text.replace(" ", "▁")).ids)
-    assert count(None) == count("") == 0 and count("a漢") == 1 + 3
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
+def test_counts_equal_the_tokenizer(tmp_path, kind):
+    rng = random.Random(2)
+    lines = (" ".join("".join(rng.choices("aabbc", k=rng.randrange(1, 7))) for _ in range(12)) for _ in range(400))
+    SentencePieceTrainer.train(
+        sentence_iterator=lines, model_prefix=str(tmp_path / kind), model_type=kind, vocab_size=320, byte_fallback=True,
+        remove_extra_whitespaces=False, normalization_rule_name="identity", hard_vocab_limit=False, minloglevel=2,
+    )
+    check_counts(str(tmp_path / f"{kind}.model"), ["".join(rng.choices("abc  ▁\n漢", k=rng.randrange(1, 30))) for _ in range(500)])
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
+def test_counts_equal_the_large_tokenizer(sf0001):
+    texts = pq.read_table(f"{sf0001}/documents.parquet")["text"].to_pylist()
+    check_counts(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), [*texts, "international", " a", "a ", "  a  b  ", " ", "   "])
+
+
+def check_counts(path, texts):
+    count = token_counts.counter(path)
+    texts += [t for _, t in ODD]
+    assert count.by_word and count(texts) == [len(count.model.encode(t or "")) for t in texts]
+    assert count([None, ""]) == [0, 0]
