@@ -28,6 +28,8 @@ ROUNDS = 25
 ACCURACY = (0.6, 0.98)
 
 _SPACES = "[ \t\n\x0b\f\r]+"
+# A word of letters with their marks (vowel signs, accents) and joiners, and one sign that may end it.
+_PLAIN_WORD = r"(?<!\S)[\p{L}\p{M}\x{200C}\x{200D}]+[.,;:?!\x{060C}\x{061B}\x{061F}\x{06D4}\x{0964}\x{0965}]?(?!\S)"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -77,7 +79,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         values = [
             n, F.length(F.array_join(words, "")), F.regexp_count(own, F.lit(r"[#*$%&|<>]")), F.size(lines),
             F.size(lines) - F.size(F.array_distinct(lines)), F.regexp_count(own, F.lit(r"\p{Lu}\p{Lu}")),
-            F.regexp_count(own, F.lit(r"(?<!\S)\p{L}+[.,;:?!]?(?!\S)")), F.size(F.array_distinct(words)), _repeated_words(words, n),
+            F.regexp_count(own, F.lit(_PLAIN_WORD)), F.size(F.array_distinct(words)), _repeated_words(words, n),
         ]
         return F.struct(*(v.cast("long").alias(k) for k, v in zip(MEASURES, values, strict=True)))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import unicodedata
 import zlib
 from itertools import combinations
 
@@ -84,6 +85,28 @@ def test_repeated_windows_and_lines(spark):
     assert quality_rules.judge_quality(docs(spark, texts).limit(0)).count() == 0
 
 
+# Plain words of several scripts; the texts put together from them are made up.
+SCRIPTS = {
+    "Hindi": "बच्चे बाहर खेल रहे हैं और उनकी माँ रसोई में खाना बना रही है। किताब नदी पहाड़ सूरज मिट्टी दूसरी कहानी पुराने शहर",
+    "Bengali": "ছেলেরা মাঠে খেলছে আর তাদের মা রান্নাঘরে খাবার তৈরি করছেন। নদী পাহাড় সূর্য মাটি দ্বিতীয় কাহিনী পুরানো শহরের বাড়ি",
+    "Tamil": "குழந்தைகள் வெளியே விளையாடுகிறார்கள் அவர்களின் தாய் சமையல் செய்கிறார். புத்தகம் ஆறு மலை சூரியன் மண் இரண்டாவது கதை பழைய நகரம்",
+    "Persian": "بچه‌ها بیرون بازی می‌کنند و مادرشان غذا می‌پزد، کتاب رودخانه کوه خورشید خاک دومین داستان شهر قدیمی خانه؟",
+    "French, decomposed": unicodedata.normalize("NFD", "élève père forêt où déjà été même très près après hélas naïve château août garçon français règle fête crème île"),
+}
+
+
+def test_clean_texts_of_all_scripts_are_kept(spark):
+    rng = random.Random(4)
+    texts = [(k, " ".join(rng.choices(own.split(), k=80))) for k, own in enumerate(SCRIPTS.values())]
+    english = "the children play outside while their mother cooks in a small kitchen near old river and green hill under morning sun".split()
+    texts += [(100 + k, " ".join(rng.choices(english, k=80))) for k in range(40)]
+    # Deliberately broken texts, made up for the test.
+    texts += [(200 + k, " ".join(f"{rng.randrange(999)}#{w}%" for w in rng.choices(english, k=80))) for k in range(10)]
+    rows = {r.doc_id: r for r in quality_rules.judge_quality(docs(spark, texts)).collect()}
+    assert all(rows[k].n_plain_words == 80 for k in range(len(SCRIPTS)))
+    assert {k for k, r in rows.items() if r.kept} == {k for k in rows if k < 200}
+
+
 def test_longest_listed_address_decides(spark):
     pages = spark.createDataFrame(
         [(1, "http://A.Example.com/en/x?q"), (2, "https://www.example.com/en/"), (3, "http://badexample.com/en/"), (4, None), (5, "no scheme"), (6, "http://x.net/es/a#b"), (7, "http://x.org"), (1, "http://x.com")],
