@@ -37,7 +37,8 @@ def components(edges: DataFrame, work_dir: str) -> DataFrame:
         k += 1
         up = _to_lowest(_both_ways(edges), up=True)
         edges = write_table(_to_lowest(up, up=False), f"{work_dir}/edges_{k}")
-        # Done when every edge ends in a node that has no lower neighbour itself.
-        if edges.join(edges.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
+        # Done when every node has one lower neighbour at most, and that one has none itself.
+        several = edges.groupBy("a").count().filter("count > 1")
+        if several.isEmpty() and edges.join(edges.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
             break
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

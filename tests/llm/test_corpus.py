@@ -27,6 +27,7 @@ from lzaudit.llm import (
     token_files,
     url_filter,
 )
+from lzaudit.llm.components import components
 from lzaudit.llm.key_index import KeyIndex
 
 # All texts here are made up for the tests.
@@ -154,6 +155,12 @@ def test_near_duplicates_equal_brute_force(spark, tmp_path, monkeypatch):
     assert sorted(r.doc_id for r in left if r.doc_id is not None) == sorted(set(group.values()))
 
 
+def test_components_of_chains(spark, tmp_path):
+    chain = [(1, 4), (4, 3), (3, 5), (5, 2)]
+    rows = components(spark.createDataFrame(chain, "a long, b long"), str(tmp_path / "five")).collect()
+    assert sorted(map(tuple, rows)) == [(k, 1) for k in range(1, 6)]
+
+
 def test_packing_leaves_no_hole(spark, tmp_path):
     counts = {n: random.Random(n).randrange(40) for n in range(1, 65)}
     fill, seen = {}, {}
