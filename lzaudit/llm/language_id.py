@@ -21,6 +21,9 @@ from lzaudit.llm.text import read
 # Training documents of a language, and characters taken from each.
 SAMPLE_DOCUMENTS = 200
 SAMPLE_CHARS = 600
+# A dictionary's largest size. A rare language has a smaller one: it still shortens its own
+# texts more than a full dictionary of another language does.
+DICTIONARY_BYTES = 60_000
 # Texts are compressed in pieces: beyond one, a text would serve as its own dictionary.
 PIECE_BYTES = 4096
 LEVEL = 9
@@ -37,17 +40,20 @@ def letters(text: str) -> bytes:
 
 
 def train_dictionaries(docs: DataFrame) -> dict[str, bytes]:
-    """A dictionary for each ``lang`` of ``docs`` (doc_id, text, lang), from a bounded sample."""
+    """A dictionary for each ``lang`` of ``docs`` (doc_id, text, lang), from a bounded sample.
+
+    A ``lang`` whose texts hold no letters has none. No dictionary's size depends on another's.
+    """
     known = docs.filter("lang is not null and text is not null")
     rows = per_label(known, "lang", SAMPLE_DOCUMENTS).select("doc_id", "lang", "text")
     # A long text gives a part from its middle.
     start = F.greatest(F.lit(1), (F.length("text") - SAMPLE_CHARS) / 2 + 1).cast("int")
     parts: dict[str, list[bytes]] = {}
     for r in rows.select("lang", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("part"), "doc_id").orderBy("lang", F.xxhash64("doc_id"), "part").collect():
-        parts.setdefault(r.lang, []).append(letters(r.part))
-    size = min((sum(map(len, p)) + len(p) for p in parts.values()), default=0)
-    # Dictionaries of one size, so that none wins by being larger.
-    return {lang: b" ".join(p)[: max(size, 8)] for lang, p in parts.items()}
+        if own := letters(r.part):
+            parts.setdefault(r.lang, []).append(own)
+    # The compressor takes no dictionary under 8 bytes.
+    return {lang: b" ".join(p)[:DICTIONARY_BYTES].ljust(8) for lang, p in parts.items()}
 
 
 def identify(text: str | Column, dictionaries: dict[str, bytes]) -> Column:

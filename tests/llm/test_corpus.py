@@ -133,6 +133,22 @@ def test_classifiers_on_held_out_rows(spark, sf001):
     assert {(r.l.lang, r.s) for r in odd.collect()} == {("und", 0.5)}
 
 
+def test_rare_and_empty_languages_leave_the_others_alone(spark, sf0001):
+    given = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text", "lang")
+    # Made-up texts: one short document of a rare language, and labels without any letters.
+    rare = "Ang mga bata ay naglalaro sa labas ng bahay habang umuulan nang malakas kahapon ng hapon."
+    odd = spark.createDataFrame([(-1, rare, "tl"), (-2, "", "xx"), (-3, "12 34 !", "yy"), (-4, "o", "zz")], given.schema)
+    dictionaries = language_id.train_dictionaries(given.union(odd))
+    assert {"tl", "zz"} < dictionaries.keys() and not {"xx", "yy"} & dictionaries.keys()
+    alone = language_id.train_dictionaries(given)
+    assert {k: dictionaries[k] for k in alone} == alone
+    clean = given.filter("length(text) > 300").select("lang", language_id.identify("text", dictionaries).alias("l"))
+    right, sure = clean.agg(F.avg((F.col("l.lang") == F.col("lang")).cast("int")), F.avg(F.col("l.sure").cast("int"))).first()
+    assert right > 0.95 and sure > 0.98
+    other = spark.createDataFrame([("Umuulan nang malakas habang ang mga bata ay nasa loob ng bahay.",)], "text string")
+    assert other.select(language_id.identify("text", dictionaries).alias("l")).first().l.lang == "tl"
+
+
 def test_near_duplicates_equal_brute_force(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 600)  # so that a cluster takes several blocks
     texts, rng = [*ODD], random.Random(5)
