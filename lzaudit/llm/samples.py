@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -13,12 +13,17 @@ def held_out(doc_id: str | Column) -> Column:
 
 
 def per_label(rows: DataFrame, label: str, size: int) -> DataFrame:
-    """About ``size`` rows of each label (all, where it has fewer), the same ones every time.
+    """About ``size`` distinct rows of each label (all, where it has fewer), the same ones every time.
 
-    One pass counts the labels and another picks by the hash of ``doc_id``; no label is gathered whole.
+    One pass counts the labels and another picks by the hash of ``doc_id`` and ``text``; no label is
+    gathered whole. Rows may share an id or have none, and exact copies count once. Never are more
+    than twice ``size`` rows of a label returned.
     """
-    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+    rows = rows.withColumn("_hash", F.xxhash64("doc_id", "text"))
+    counts = {r[0]: r[1] for r in rows.groupBy(label).agg(F.approx_count_distinct("_hash")).collect()}
     share = F.lit(None)
     for value, n in counts.items():
-        share = F.when(F.col(label) == value, min(1.0, size / n)).otherwise(share)
-    return rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+        share = F.when(F.col(label) == value, min(1.0, size / max(n, 1))).otherwise(share)
+    picked = rows.filter(F.pmod("_hash", F.lit(1_000_003)) < share * 1_000_003).dropDuplicates([label, "_hash"])
+    order = Window.partitionBy(label).orderBy("_hash")
+    return picked.withColumn("_place", F.row_number().over(order)).filter(F.col("_place") <= 2 * size).drop("_hash", "_place")

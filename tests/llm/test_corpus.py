@@ -29,6 +29,7 @@ from lzaudit.llm import (
 )
 from lzaudit.llm.components import components
 from lzaudit.llm.key_index import KeyIndex
+from lzaudit.llm.samples import per_label
 
 # All texts here are made up for the tests.
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -133,6 +134,16 @@ def test_classifiers_on_held_out_rows(spark, sf001):
     assert {(r.l.lang, r.s) for r in odd.collect()} == {("und", 0.5)}
 
 
+def test_samples_are_bounded_whatever_the_ids(spark):
+    rows = spark.range(6000).select(
+        F.when(F.col("id") % 3 == 0, 7).alias("doc_id"), F.when(F.col("id") < 4000, F.col("id").cast("string")).otherwise("copy").alias("text"),
+        F.when(F.col("id") < 4000, "ids").otherwise("copies").alias("label"),
+    )
+    got = {r.label: r["count"] for r in per_label(rows, "label", 100).groupBy("label").count().collect()}
+    assert 50 < got["ids"] < 200 and got["copies"] <= 200
+    assert per_label(rows.limit(30), "label", 100).count() == 30
+
+
 def test_rare_and_empty_languages_leave_the_others_alone(spark, sf0001):
     given = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text", "lang")
     # Made-up texts: one short document of a rare language, and labels without any letters.
