@@ -36,7 +36,9 @@ FOUND = "lang string, score double, sure boolean"
 
 def letters(text: str) -> bytes:
     """Lower-cased words without digits and signs, which tell nothing of the language."""
-    return _NOT_LETTERS.sub(" ", text.lower()).strip().encode()
+    words = _NOT_LETTERS.sub(" ", text.lower()).strip()
+    # Numerals such as ½ or Ⅷ stand in words too; a text of these alone has no letter.
+    return words.encode() if any(map(str.isalpha, words)) else b""
 
 
 def train_dictionaries(docs: DataFrame) -> dict[str, bytes]:
@@ -59,7 +61,8 @@ def train_dictionaries(docs: DataFrame) -> dict[str, bytes]:
 def identify(text: str | Column, dictionaries: dict[str, bytes]) -> Column:
     """(lang, score, sure) of a text column.
 
-    A null text, or one without letters, is ``und`` with score 0 and not sure.
+    A null text, or one without letters, is ``und`` with score 0 and not sure. Repeated rows get the
+    same answer; of languages that tie, the first by name is named, and not as sure.
     The score is 0.5 where the two best languages tie and nears 1 with distance.
     """
     def find(texts: pa.Array) -> pa.Array:

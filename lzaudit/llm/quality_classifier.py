@@ -1,14 +1,15 @@
 """Quality of texts by their nearest labelled neighbours.
 
-Texts become counts of letter-class patterns (how letters, capitals, digits,
-signs and breaks follow each other) and of repeats. Singular vectors of the
-labelled texts' counts span a small space of latent features; every document
-is placed in it and compared with all labelled vectors. The nearest vote with
-their similarity as weight.
+Texts become counts of their words, hashed into a fixed number of columns, of
+letter-class patterns (how letters, capitals, digits, signs and breaks follow
+each other) and of repeats. Singular vectors of the labelled texts' counts span
+a small latent space; every document is placed in it and compared with all
+labelled vectors. The nearest vote with their similarity as weight.
 """
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lzaudit.llm.samples import held_out, per_label
-from lzaudit.llm.text import read, utf8
+from lzaudit.llm.samples import fetch_texts, held_out, pick, row_key
+from lzaudit.llm.text import content_words, read, utf8
 
 # Labelled documents of each label to learn from: what every task holds in memory.
 SAMPLE_DOCUMENTS = 1500
@@ -33,11 +34,13 @@ _CLASS = np.array([
 ], np.uint16)
 _PATTERNS = 16**3
 _REPEATS = ["repeated word", "repeated line", "word seen before"]
-FEATURES = _PATTERNS + len(_REPEATS)
+# Columns that words are hashed into.
+WORD_COLUMNS = 4096
+FEATURES = _PATTERNS + len(_REPEATS) + WORD_COLUMNS
 
 
 def features(raw: bytes) -> np.ndarray:
-    """Square roots of how often each pattern and repeat occurs, per character, word or line."""
+    """Square roots of how often each pattern, repeat and word occurs, per character, word or line."""
     out = np.zeros(FEATURES, np.float32)
     c = _CLASS[np.frombuffer(raw, np.uint8)]
     if len(c) > 2:
@@ -47,6 +50,9 @@ def features(raw: bytes) -> np.ndarray:
         out[_PATTERNS] = sum(map(bytes.__eq__, words, words[1:])) / len(words)
         out[_PATTERNS + 1] = 1 - len(set(lines)) / len(lines)
         out[_PATTERNS + 2] = max(0.0, 1 - len(set(words)) / len(words) - 0.5)
+    if own := content_words(raw):
+        columns = np.fromiter(map(zlib.crc32, own), np.uint32, len(own)) % WORD_COLUMNS
+        out[_PATTERNS + len(_REPEATS) :] = np.bincount(columns, minlength=WORD_COLUMNS) / len(own)
     return np.sqrt(out)
 
 
@@ -87,21 +93,29 @@ class Neighbours:
         return np.where(total > 0, share, self.labels.mean()).clip(0, 1)
 
 
-def fit_neighbours(labelled: DataFrame) -> Neighbours | None:
-    """Learn from a bounded sample of ``labelled`` (doc_id, text, label 0 or 1); None without any."""
+def fit_neighbours(docs: DataFrame, labels: DataFrame) -> Neighbours | None:
+    """Learn from a bounded sample of ``docs`` (doc_id, text) that ``labels`` (doc_id, label 0 or 1) covers; None without any.
+
+    The sample is picked by ids, labels and hashes of texts; only its own texts are moved. A document
+    labelled both ways counts once for each, repeated rows count once, and null ids or labels not at all.
+    """
     def count(texts: pa.Array) -> pa.Array:
         return pa.array([features(raw).tobytes() for raw in utf8(texts)], pa.binary())
 
-    rows = per_label(labelled.filter("label is not null"), "label", SAMPLE_DOCUMENTS)
-    got = rows.select("doc_id", "label", F.arrow_udf(count, "binary")("text").alias("features")).collect()
+    keys = docs.select("doc_id", row_key().alias("_key")).join(labels.select("doc_id", "label").dropna(), "doc_id")
+    rows = fetch_texts(docs, pick(keys.select("_key", "label"), "label", "_key", SAMPLE_DOCUMENTS))
+    got = rows.select("_key", "label", F.arrow_udf(count, "binary")("text").alias("features")).collect()
     if not got:
         return None
-    got.sort(key=lambda r: (r.doc_id, r.label, bytes(r.features)))
+    got.sort(key=lambda r: (r["_key"], r.label))
     return Neighbours.of(np.stack([np.frombuffer(r.features, np.float32) for r in got]), np.array([r.label for r in got]))
 
 
 def quality_score(text: str | Column, model: Neighbours | None) -> Column:
-    """The likelihood of label 1 for a text column; 0.5 where nothing was learned. Null counts as empty."""
+    """The likelihood of label 1 for a text column; 0.5 where nothing was learned.
+
+    Null counts as empty. Equal texts score alike; neighbours that tie for the last place are taken in a fixed order.
+    """
     def score(texts: pa.Array) -> pa.Array:
         raw, out = utf8(texts), [np.empty(0)]
         for i in range(0, len(raw), BLOCK):
@@ -116,6 +130,6 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learned from three in four of the labelled ones."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     labels = read(spark, data_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("label"))
-    model = fit_neighbours(docs.filter(~held_out("doc_id")).join(labels, "doc_id"))
+    model = fit_neighbours(docs.filter(~held_out("doc_id")), labels)
     scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), quality_score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))

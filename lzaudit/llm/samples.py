@@ -12,18 +12,34 @@ def held_out(doc_id: str | Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def per_label(rows: DataFrame, label: str, size: int) -> DataFrame:
+def row_key() -> Column:
+    """A hash of a document's id and text, by which a row is found again without carrying its text."""
+    return F.xxhash64("doc_id", "text")
+
+
+def pick(rows: DataFrame, label: str, key: str, size: int) -> DataFrame:
     """About ``size`` distinct rows of each label (all, where it has fewer), the same ones every time.
 
-    One pass counts the labels and another picks by the hash of ``doc_id`` and ``text``; no label is
-    gathered whole. Rows may share an id or have none, and exact copies count once. Never are more
-    than twice ``size`` rows of a label returned.
+    One pass counts the labels and another picks by ``key``, a hash; no label is gathered whole.
+    Rows that agree in label and key count once. Never are more than twice ``size`` rows of a label
+    returned. Rows without a label are not picked.
+    """
+    share = rows.groupBy(label).agg((size / F.approx_count_distinct(key)).alias("_share"))
+    picked = rows.join(share, label).filter(F.pmod(key, F.lit(1_000_003)) < F.col("_share") * 1_000_003).dropDuplicates([label, key])
+    order = Window.partitionBy(label).orderBy(key)
+    return picked.withColumn("_place", F.row_number().over(order)).filter(F.col("_place") <= 2 * size).drop("_share", "_place")
+
+
+def fetch_texts(docs: DataFrame, picked: DataFrame) -> DataFrame:
+    """``picked`` (with a column ``_key`` from :func:`row_key`, of a bounded sample) with the ``text`` of its documents.
+
+    The sample is broadcast, so no other text leaves its task. Exact copies of a row come once.
     """
-    rows = rows.withColumn("_hash", F.xxhash64("doc_id", "text"))
-    counts = {r[0]: r[1] for r in rows.groupBy(label).agg(F.approx_count_distinct("_hash")).collect()}
-    share = F.lit(None)
-    for value, n in counts.items():
-        share = F.when(F.col(label) == value, min(1.0, size / max(n, 1))).otherwise(share)
-    picked = rows.filter(F.pmod("_hash", F.lit(1_000_003)) < share * 1_000_003).dropDuplicates([label, "_hash"])
-    order = Window.partitionBy(label).orderBy("_hash")
-    return picked.withColumn("_place", F.row_number().over(order)).filter(F.col("_place") <= 2 * size).drop("_hash", "_place")
+    texts = docs.select(row_key().alias("_key"), "text")
+    return texts.join(F.broadcast(picked), "_key").dropDuplicates(picked.columns)
+
+
+def per_label(docs: DataFrame, label: str, size: int) -> DataFrame:
+    """:func:`pick` from documents (doc_id, text, label) that carry their label, with their texts."""
+    keys = docs.select(label, row_key().alias("_key"), "doc_id")
+    return fetch_texts(docs, pick(keys, label, "_key", size)).drop("_key")

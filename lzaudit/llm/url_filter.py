@@ -16,11 +16,9 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lzaudit.llm.bloom import may_hold
 from lzaudit.llm.text import read
 
-# Words of the filter: two for each listed address, at most 8 MB. A longer list only lets more candidates through to the join.
-MAX_FILTER_WORDS = 1 << 20
-
 LISTED = "host string, path string, verdict string"
 DEFAULT_LIST = [
     ("com", "/", "allow"),
@@ -39,27 +37,6 @@ def canonical(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(url, whole, 2)
 
 
-def _word(key: Column, words: int) -> Column:
-    return F.pmod(F.shiftright(F.xxhash64(key), 24), F.lit(words)).cast("int")
-
-
-def _bits(key: Column) -> Column:
-    """Four bits of a filter word."""
-    bits = F.lit(0).cast("long")
-    for k in range(4):
-        at = F.shiftright(F.xxhash64(key), 6 * k).bitwiseAND(F.lit(63)).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), at))
-    return bits
-
-
-def _filter(keys: DataFrame, words: int) -> DataFrame:
-    """One row with the whole filter, an array of ``words`` longs."""
-    filled = keys.groupBy(_word(F.col("key"), words).alias("word")).agg(F.bit_or(_bits(F.col("key"))).alias("bits"))
-    every = keys.sparkSession.range(words).select(F.col("id").cast("int").alias("word"), F.lit(0).cast("long").alias("bits"))
-    one = filled.union(every).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    return one.agg(F.transform(F.sort_array(F.collect_list(F.struct("word", "bits"))), lambda x: x["bits"]).alias("filter"))
-
-
 def judge_urls(pages: DataFrame, listed: DataFrame, url: str = "url", default: str = "allow") -> DataFrame:
     """Add host, path, rule (the deciding address, or null) and verdict to every row.
 
@@ -70,7 +47,6 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url: str = "url", default: s
     """
     listed = listed.dropna().groupBy(F.concat("host", "path").alias("key"), "host", "path").agg(F.max("verdict").alias("verdict"))
     size, lengths = listed.agg(F.count("*"), F.collect_set(F.length("path"))).first()
-    words = min(MAX_FILTER_WORDS, 2 * size + 1)
     host, path = canonical(F.col(url))
     pages = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host, "path": path})
 
@@ -80,8 +56,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url: str = "url", default: s
     # Addresses repeat, so each is looked up once.
     could = pages.select("host", "path").distinct().select("host", "path", F.explode(hosts).alias("h"), starts.alias("starts"))
     could = could.select("host", "path", "h", F.explode("starts").alias("p")).withColumn("key", F.concat("h", "p"))
-    known = F.get(_filter(listed.select("key"), words).scalar(), _word(F.col("key"), words))
-    possible = could.filter(known.bitwiseAND(_bits(F.col("key"))) == _bits(F.col("key")))
+    possible = could.filter(may_hold(listed.select("key"), size, F.col("key")))
     exact = listed.select("key", F.col("host").alias("h"), F.col("path").alias("p"), "verdict")
     fits = possible.join(exact, ["key", "h", "p"]).groupBy("host", "path").agg(
         F.max(F.struct(F.length("key").alias("length"), F.col("key").alias("rule"), "verdict")).alias("best")
