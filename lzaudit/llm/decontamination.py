@@ -13,12 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from lzaudit.llm.fm_index import FMIndex
 from lzaudit.llm.text import content_bytes, content_words, read, utf8
+from lzaudit.sources.storage import run_dir, write_table
 
 PHRASE_WORDS = 10
 # Words indexed at once: bounds a task's memory whatever the size of a partition.
@@ -26,7 +26,7 @@ BLOCK_WORDS = 2_000_000
 # Benchmark characters sent to the tasks at once; a larger benchmark is searched in several passes.
 PASS_CHARS = 4_000_000
 
-FOUND = "n_words long, spans array<struct<start:int,end:int>>, items array<string>"
+FOUND = "n_words:long, spans:array<struct<start:int,end:int>>, items:array<string>"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -98,100 +98,95 @@ def merge(spans: np.ndarray) -> list[dict[str, int]]:
     return out
 
 
-def _finder(phrases: Phrases, first: bool) -> Column:
-    def find(text: pa.Array, *before: pa.Array) -> pa.Array:
-        earlier = [x or {"spans": [], "items": []} for x in before[0].to_pylist()] if before else None
-        counts, all_spans, all_items = [], [], []
-        block, size = [], 0
+def _cut(raw: bytes, spans: list[dict[str, int]]) -> str:
+    """A text without the words of ``spans``; what stood before and after is parted by a line break."""
+    flat, edges, at = content_bytes(raw), [], 0
+    for word in flat.split():
+        at = flat.index(word, at)
+        edges.append((at, at := at + len(word)))
+    parts, at = [], 0
+    for s in spans:
+        parts.append(raw[at : edges[s["start"]][0]].strip())
+        at = edges[s["end"] - 1][1]
+    parts.append(raw[at:].strip())
+    return b"\n".join(p for p in parts if content_words(p)).decode()
+
+
+def _finder(phrases: Phrases, cut: bool):
+    """What one pass finds in a text, added to what the passes before it found."""
+    def find(text: pa.Array, before: pa.Array) -> pa.Array:
+        counts, spans, items, clean = [], [], [], []
+        block: list[tuple[bytes, list[bytes], dict | None]] = []
 
         def close() -> None:
-            nonlocal block, size
-            for spans, items in zip(*search(block, phrases), strict=True):
-                if earlier:
-                    old = earlier[len(all_spans)]
-                    spans = np.concatenate([spans, np.array([(s["start"], s["end"]) for s in old["spans"]], np.int64).reshape(-1, 2)])
-                    items = items | set(old["items"])
-                all_spans.append(merge(spans))
-                all_items.append(sorted(items))
-            block, size = [], 0
-
-        for raw in utf8(text):
+            for (raw, _, old), own, met in zip(block, *search([words for _, words, _ in block], phrases), strict=True):
+                if old:
+                    own = np.concatenate([own, np.array([(s["start"], s["end"]) for s in old["spans"]], np.int64).reshape(-1, 2)])
+                    met = met | set(old["items"])
+                spans.append(merge(own))
+                items.append(sorted(met))
+                if cut:
+                    clean.append(_cut(raw, spans[-1]) if spans[-1] else None)
+            block.clear()
+
+        size = 0
+        for raw, old in zip(utf8(text), before.to_pylist(), strict=True):
             words = content_words(raw)
             counts.append(len(words))
-            block.append(words)
+            block.append((raw, words, old))
             size += len(words)
             if size >= BLOCK_WORDS:
                 close()
+                size = 0
         close()
-        return pa.StructArray.from_arrays(
-            [pa.array(counts, pa.int64()), pa.array(all_spans, _SPANS), pa.array(all_items, pa.list_(pa.string()))],
-            names=["n_words", "spans", "items"],
-        )
-
-    if first:
-        def find_first(text: pa.Array) -> pa.Array:
-            return find(text)
-        return F.arrow_udf(find_first, FOUND)
+        columns = {"n_words": pa.array(counts, pa.int64()), "spans": pa.array(spans, _SPANS), "items": pa.array(items, pa.list_(pa.string()))}
+        if cut:
+            columns["clean"] = pa.array(clean, pa.string())
+        return pa.StructArray.from_arrays(list(columns.values()), names=list(columns))
 
-    def find_more(text: pa.Array, before: pa.Array) -> pa.Array:
-        return find(text, before)
-    return F.arrow_udf(find_more, FOUND)
+    # Marked as such, it runs once however many later filters and columns use what it returns.
+    return F.arrow_udf(find, f"struct<{FOUND}, clean:string>" if cut else f"struct<{FOUND}>").asNondeterministic()
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", out: str = "contamination") -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", out: str = "contamination", cut: bool = False) -> DataFrame:
     """Add ``out``: (n_words, spans, items), the benchmark passages in each document.
 
     ``spans`` are merged word ranges (end exclusive) and ``items`` the ids, as
-    strings, of the benchmark items met. ``benchmark`` has item_id and text.
-    A null or empty text has no words and no spans. A null or empty benchmark
-    item has no phrases; an item with a null id marks words but is not listed.
-    Repeated rows each get their own result. An existing column ``out`` is
-    replaced. Documents are never shuffled.
+    strings, of the benchmark items met. ``cut`` adds ``clean`` to them, the text
+    without these ranges (null where there are none). ``benchmark`` has item_id
+    and text. A null or empty text has no words and no spans. A null or empty
+    benchmark item has no phrases; an item with a null id marks words but is not
+    listed. Repeated rows each get their own result. An existing column ``out``
+    is replaced. Documents are never shuffled.
+
+    A large benchmark takes several passes. Each writes its table, so that no
+    task and no plan holds the phrases of more than one.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").filter("text is not null").distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = -(-size // PASS_CHARS) or 1
+    docs = docs.withColumn(out, F.lit(None).cast(f"struct<{FOUND}>"))
     for k in range(passes):
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
-        find = _finder(Phrases.of([(r.item_id, r.text.encode()) for r in own]), first=k == 0)
-        docs = docs.withColumn(out, find(text) if k == 0 else find(text, out))
+        find = _finder(Phrases.of([(r.item_id, r.text.encode()) for r in own]), cut and k == passes - 1)
+        docs = docs.withColumn(out, find(text, out))
+        if k < passes - 1:
+            docs = write_table(docs, run_dir(docs.sparkSession, "decontamination"))
     return docs
 
 
-@F.arrow_udf(StringType())
-def cut_spans(text: pa.Array, spans: pa.Array) -> pa.Array:
-    """``text`` without the words of ``spans``; what stood before and after is parted by a line break."""
-    out = text.to_pylist()
-    for i, own in enumerate(spans.to_pylist()):
-        if not own or out[i] is None:
-            continue
-        raw = out[i].encode()
-        flat, edges, at = content_bytes(raw), [], 0
-        for word in flat.split():
-            at = flat.index(word, at)
-            edges.append((at, at := at + len(word)))
-        parts, at = [], 0
-        for s in own:
-            parts.append(raw[at : edges[s["start"]][0]].strip())
-            at = edges[s["end"] - 1][1]
-        parts.append(raw[at:].strip())
-        out[i] = b"\n".join(p for p in parts if content_words(p)).decode()
-    return pa.array(out, pa.string())
-
-
 def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with all benchmark passages cut out of ``text``, and ``n_chars``, if there, counted anew.
 
     A document that consists of such passages alone is dropped; all others stay,
     untouched where they hold none.
     """
-    found = find_passages(docs, benchmark, out="_found")
-    hit = F.size("_found.spans") > 0
-    found = found.withColumn("_clean", F.when(hit, cut_spans("text", "_found.spans")).otherwise(F.col("text")))
-    found = found.filter(~hit | (F.col("_clean") != "")).withColumn("text", F.col("_clean"))
+    found = find_passages(docs, benchmark, out="_found", cut=True).filter("_found.clean is null or _found.clean != ''")
+    clean = F.col("_found.clean")
+    new = {"text": F.coalesce(clean, F.col("text"))}
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(hit, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return found.select(docs.columns)
+        new["n_chars"] = F.when(clean.isNotNull(), F.length(clean).cast("long")).otherwise(F.col("n_chars"))
+    return found.withColumns(new).select(docs.columns)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@
    of 128 buckets, the leading zeros and ten more bits of the smallest hash.
 2. Texts with equal sets are one node from here on.
 3. Nodes that agree on all registers of a band are joined into clusters. A pair
-   at the similarity of 0.85 shares no band once in a million times.
+   at the similarity of 0.85 shares no band once in a million times. Only texts
+   of such nodes are read again and moved.
 4. Each cluster is compared in blocks of bounded size: first the sketches,
    corrected for chance agreement, then the full sets. Pairs that earlier links
    already connect are skipped, and only links that connect something leave a task.
@@ -17,10 +18,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lzaudit.llm.bloom import may_hold
+from lzaudit.llm.candidates import block_texts, candidate_blocks, equal_sets, name_groups
 from lzaudit.llm.components import components
+from lzaudit.llm.samples import row_key
 from lzaudit.llm.text import read, utf8
 from lzaudit.sources.storage import run_dir, write_table
 
@@ -41,7 +45,7 @@ _PROBES = np.random.default_rng(0).integers(0, BUCKETS, (64, BUCKETS))
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 2_000_000:
+        if len(self) > 500_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -89,7 +93,7 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, set_key, registers) of each document; without words the last two are null."""
+    """(doc_id, row_key, n_shingles, set_key, registers) of each document; without words the last two are null."""
     def compute(text: pa.Array) -> pa.Array:
         counts, keys, rows = [], [], []
         raw = utf8(text)
@@ -104,7 +108,7 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
         )
 
     udf = F.arrow_udf(compute, "n_shingles long, set_key binary, registers binary")
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), udf("text").alias("s")).select("doc_id", "s.*")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"), udf("text").alias("s")).select("doc_id", "row_key", "s.*")
 
 
 def block_links(keys: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -157,80 +161,58 @@ def _compare(size: int, percent: int):
                 if block != current:
                     yield close()
                     current = block
-                keys.append(node)
-                sets.append(shingles(raw, size))
+                if not keys or keys[-1] != node:  # a row may be stored more than once
+                    keys.append(node)
+                    sets.append(shingles(raw, size))
         yield close()
 
     return compare
 
 
-def _in_blocks(clusters: DataFrame, percent: int) -> DataFrame:
-    """(node, block): blocks of bounded size in which every pair of a cluster that can be similar meets.
-
-    ``clusters`` has node, n (its shingles) and cluster. A cluster too large for
-    one block is first cut by set size: similar sets are at most one step of a
-    geometric scale apart. What is still too large is cut by hash, and each two
-    parts form a block.
-    """
-    def parts(of: Column) -> Column:
-        return F.ceil(of / BLOCK_SHINGLES)
-
-    def total(df: DataFrame, keys: list[str]) -> DataFrame:
-        return df.join(df.groupBy(*keys).agg(F.sum("n").alias("total")), keys)
-
-    step = F.floor(F.log(F.col("n")) / float(np.log(100 / percent))).cast("long")
-    whole = total(clusters, ["cluster"])
-    steps = F.when(parts(F.col("total")) <= 1, F.array(F.lit(-1).cast("long"))).otherwise(F.array(step, step + 1))
-    cut = total(whole.select("node", "n", "cluster", F.explode(steps).alias("step")), ["cluster", "step"])
-    cut = cut.withColumn("parts", parts(F.col("total"))).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-    mates = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda k: F.struct(F.least(k, "part"), F.greatest(k, "part")))
-    return cut.select("node", "cluster", "step", F.explode(mates).alias("pair")).select("node", F.xxhash64("cluster", "step", "pair").alias("block"))
-
-
 def near_duplicate_groups(docs: DataFrame, work_dir: str, size: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text).
+    """(doc_id, row_key, n_shingles, component_id, kept, chosen) for each row of ``docs`` (doc_id, text).
 
     Documents are linked when ``100 * |A & B| >= percent * |A | B|`` for their
     sets of ``size``-word shingles. ``component_id`` is the smallest doc_id that
-    links reach. A text without words has an empty set and no links. Rows with
-    a null doc_id are linked with nothing: component_id is null and kept true.
-    Rows that repeat a doc_id share its component.
+    links reach, and ``kept`` marks the documents that bear it. ``chosen`` marks
+    one row of each group. A text without words has an empty set, no links and is
+    a group of its own. Rows that share a doc_id but not their text are
+    separate documents. A row without doc_id is linked like any other; where its
+    whole group has none, component_id is null and ``kept`` follows ``chosen``.
     """
-    sketches = write_table(sketch(docs, size), f"{work_dir}/sketches")
-    known = sketches.filter("doc_id is not null and set_key is not null")
-    nodes = known.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers"))
-    nodes = write_table(nodes, f"{work_dir}/nodes")
     width = 2 * BAND_REGISTERS
     bands = F.array(*(F.xxhash64(F.lit(k), F.substring("registers", k * width + 1, width)) for k in range(BANDS)))
-    members = nodes.select("node", F.explode(bands).alias("band"))
-    first = members.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    mates = members.join(first, "band").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    clusters = components(mates, f"{work_dir}/clusters").withColumnRenamed("component", "cluster")
-    blocks = write_table(_in_blocks(nodes.select("node", "n").join(clusters, "node"), percent), f"{work_dir}/blocks")
-    # A repeated doc_id may have several texts; the one whose set is a node counts once.
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    rows = blocks.join(texts, "node").repartition("block").sortWithinPartitions("block")
+    sketches, nodes = equal_sets(sketch(docs, size), bands, work_dir)
+    blocks = candidate_blocks(nodes, percent, BLOCK_SHINGLES, work_dir)
+    rows = block_texts(docs, blocks).repartition("block").sortWithinPartitions("block", "node")
     links = rows.select("block", "node", "text").mapInArrow(_compare(size, percent), "a long, b long")
-    groups = components(links, f"{work_dir}/groups")
-    named = nodes.join(groups, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
-    out = sketches.drop("registers").join(named, "set_key", "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    return name_groups(sketches, nodes, components(links, f"{work_dir}/groups"))
 
 
 def drop_near_duplicates(docs: DataFrame, work_dir: str, size: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group, with all columns.
+    """One row of each group, with all columns.
 
-    Rows that repeat a doc_id are one document, and one of them stays. Documents
-    without an id or without words are in no group and stay.
+    Rows are dropped one by one, not by their doc_id: of two different texts under
+    one id both can stay, and of exact copies one does. Texts without words stay.
+    Only rows that may have to go are shuffled.
     """
-    groups = write_table(near_duplicate_groups(docs.select("doc_id", "text"), work_dir, size, percent), f"{work_dir}/kept")
-    per_id = groups.filter("doc_id is not null").groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
-    special = write_table(per_id.filter("not kept or rows > 1"), f"{work_dir}/special")
-    repeated = docs.join(special.filter("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(special.select("doc_id"), "doc_id", "left_anti").select(docs.columns).unionByName(repeated.select(docs.columns))
+    groups = near_duplicate_groups(docs.select("doc_id", "text"), work_dir, size, percent)
+    same = groups.groupBy("doc_id", "row_key").agg(F.max("chosen").alias("_chosen"), F.count("*").alias("_rows"), F.max("n_shingles").alias("_n"))
+    special = write_table(same.filter("_n > 0 and (not _chosen or _rows > 1)"), f"{work_dir}/special")
+    keyed = docs.withColumn("_key", row_key())
+    suspect = may_hold(special.select(F.col("row_key").alias("key")), special.count(), F.col("_key"))
+    told = special.select(F.col("row_key").alias("_key"), F.col("doc_id").alias("_id"), "_chosen")
+    checked = keyed.filter(suspect).join(told, (keyed["_key"] == told["_key"]) & keyed["doc_id"].eqNullSafe(told["_id"]), "left")
+    checked = checked.select(*(keyed[c] for c in keyed.columns), "_chosen")
+    once = checked.filter("_chosen").dropDuplicates(["doc_id", "_key"])
+    return (
+        keyed.filter(~suspect).select(docs.columns)
+        .unionByName(checked.filter("_chosen is null").select(docs.columns))
+        .unionByName(once.select(docs.columns))
+    )
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
-    return near_duplicate_groups(read(spark, data_dir, "documents"), run_dir(spark, "near_duplicates"), size=3, percent=85)
+    groups = near_duplicate_groups(read(spark, data_dir, "documents"), run_dir(spark, "near_duplicates"), size=3, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")

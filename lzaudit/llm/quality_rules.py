@@ -71,7 +71,10 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_c
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the counts that rules use, named in ``MEASURES``."""
+    """Add the counts that rules use, named in ``MEASURES``.
+
+    Write the result before filtering by a count: a filter on the plan itself would compute all counts anew.
+    """
     own = F.coalesce(F.col(text), F.lit(""))
 
     def counts(words: Column, lines: Column) -> Column:
@@ -86,9 +89,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     words = F.array_remove(F.split(own, _SPACES), "")
     lines = F.filter(F.split(own, "\n"), lambda x: x.rlike("[^ \t\n\x0b\f\r]"))
     both = _let(words, lambda w: _let(lines, lambda x: counts(w, x)))
-    # The random condition always holds. It keeps the optimizer from computing the counts
-    # once more for each later filter or column that uses them.
-    docs = docs.drop(*MEASURES).withColumn("_counts", F.when(F.rand(0) >= 0, both))
+    docs = docs.drop(*MEASURES).withColumn("_counts", both)
     return docs.select(*[c for c in docs.columns if c != "_counts"], "_counts.*")
 
 
@@ -158,10 +159,10 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
 
     A text of under 50 words, or with over half its words in repeated three-word
     windows, fails at once. Null and empty texts have no words and fail. Existing
-    columns with those names are replaced; repeated rows are judged alike. The
-    texts are read twice: to fit the rules and to judge.
+    columns with those names are replaced; repeated rows are judged alike. The rows
+    are written once with their measures, from which the rules are fitted and applied.
     """
-    return judge_measures(measure(docs, text))
+    return judge_measures(write_table(measure(docs, text), f"{run_dir(docs.sparkSession, 'quality_rules')}/measured"))
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
