@@ -31,7 +31,7 @@ def equal_sets(sketches: DataFrame, keys: Column, work_dir: str) -> tuple[DataFr
     return sketches, write_table(nodes.withColumn("node", F.col("first.row")), f"{work_dir}/nodes")
 
 
-def _in_blocks(clusters: DataFrame, percent: int, size: int) -> DataFrame:
+def _in_blocks(clusters: DataFrame, percent: int, size: int, least: int) -> DataFrame:
     """(node, block): blocks of bounded size in which every pair of a cluster that can be similar meets.
 
     ``clusters`` has node, n (its shingles) and cluster. A cluster too large for
@@ -43,7 +43,7 @@ def _in_blocks(clusters: DataFrame, percent: int, size: int) -> DataFrame:
         return F.ceil(of / size)
 
     def total(df: DataFrame, keys: list[str]) -> DataFrame:
-        return df.join(df.groupBy(*keys).agg(F.sum("n").alias("total")), keys)
+        return df.join(df.groupBy(*keys).agg(F.sum(F.greatest("n", F.lit(least))).alias("total")), keys)
 
     step = F.floor(F.log(F.col("n")) / float(np.log(100 / percent))).cast("long")
     whole = total(clusters, ["cluster"])
@@ -54,16 +54,17 @@ def _in_blocks(clusters: DataFrame, percent: int, size: int) -> DataFrame:
     return cut.select("node", "cluster", "step", F.explode(mates).alias("pair")).select("node", F.xxhash64("cluster", "step", "pair").alias("block"))
 
 
-def candidate_blocks(nodes: DataFrame, percent: int, size: int, work_dir: str) -> DataFrame:
+def candidate_blocks(nodes: DataFrame, percent: int, size: int, work_dir: str, least: int = 1) -> DataFrame:
     """(node, block, doc_id, row_key): where nodes that share a key, directly or through others, meet.
 
-    Sets of a block hold about ``size`` shingles together, or one set alone holds more.
+    Sets of a block hold about ``size`` shingles together, or one set alone holds more. A set counts
+    as ``least`` shingles at least, so that a block has about ``size / least`` sets at most.
     """
     members = nodes.select("node", F.explode("keys").alias("key"))
     first = members.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
     mates = members.join(first, "key").select(F.col("node").alias("a"), F.col("first").alias("b"))
     clusters = components(mates, f"{work_dir}/clusters").withColumnRenamed("component", "cluster")
-    blocks = _in_blocks(nodes.select("node", "n").join(clusters, "node"), percent, size)
+    blocks = _in_blocks(nodes.select("node", "n").join(clusters, "node"), percent, size, least)
     named = blocks.join(nodes.select("node", "first.doc_id", "first.row_key"), "node")
     return write_table(named, f"{work_dir}/blocks")
 

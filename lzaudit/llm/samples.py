@@ -22,10 +22,10 @@ def pick(rows: DataFrame, label: str, key: str, size: int) -> DataFrame:
 
     One pass counts the labels and another picks by ``key``, a hash; no label is gathered whole.
     Rows that agree in label and key count once. Never are more than twice ``size`` rows of a label
-    returned. Rows without a label are not picked.
+    returned. Rows without a label are not picked. Labels are few: a sample of each has to fit one machine.
     """
     share = rows.groupBy(label).agg((size / F.approx_count_distinct(key)).alias("_share"))
-    picked = rows.join(share, label).filter(F.pmod(key, F.lit(1_000_003)) < F.col("_share") * 1_000_003).dropDuplicates([label, key])
+    picked = rows.join(F.broadcast(share), label).filter(F.pmod(key, F.lit(1_000_003)) < F.col("_share") * 1_000_003).dropDuplicates([label, key])
     order = Window.partitionBy(label).orderBy(key)
     return picked.withColumn("_place", F.row_number().over(order)).filter(F.col("_place") <= 2 * size).drop("_share", "_place")
 
