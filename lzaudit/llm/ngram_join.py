@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,33 +106,33 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[list
         yield rows
 
 
-_COUNTED = pa.schema([("block", pa.int64()), ("nodes", pa.binary()), ("sizes", pa.binary()), ("pairs", pa.binary()), ("counts", pa.binary())])
+_COUNTED = pa.schema([("block", pa.int64()), ("nodes", pa.binary()), ("sizes", pa.binary()), ("counts", pa.binary())])
 
 
 def _count_fragment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each block and fragment: its documents, and the pairs that share n-grams there."""
+    """One row for each block and fragment: its documents, and how many n-grams each pair shares there."""
+    packer = zstandard.ZstdCompressor(level=1)
     for rows in _groups(batches, ["block", "fragment"]):
         rows = [r for i, r in enumerate(rows) if not i or r["node"] != rows[i - 1]["node"]]  # a row may be stored more than once
         if len(rows) > 1:
-            both = np.triu(shared([np.frombuffer(r["grams"], np.uint64) for r in rows]), 1).ravel()
-            pairs = np.flatnonzero(both)
+            both = shared([np.frombuffer(r["grams"], np.uint64) for r in rows])[np.triu_indices(len(rows), 1)]
             yield pa.RecordBatch.from_pylist([{
                 "block": rows[0]["block"], "nodes": np.array([r["node"] for r in rows], np.int64).tobytes(),
                 "sizes": np.array([r["n"] for r in rows], np.int64).tobytes(),
-                "pairs": pairs.astype(np.uint32).tobytes(), "counts": both[pairs].tobytes(),
+                "counts": packer.compress(both.tobytes()),
             }], _COUNTED)
 
 
 def _link(percent: int):
     """Sum the counts of each pair over the fragments; return links that connect what similar pairs connect."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdDecompressor()
         for rows in _groups(batches, ["block"]):
             nodes, sizes = (np.frombuffer(rows[0][k], np.int64) for k in ("nodes", "sizes"))
-            both = np.zeros(len(nodes) ** 2, np.int64)
+            a, b = np.triu_indices(len(nodes), 1)
+            both = np.zeros(len(a), np.int64)
             for r in rows:
-                both[np.frombuffer(r["pairs"], np.uint32)] += np.frombuffer(r["counts"], np.uint32)
-            a, b = np.divmod(np.flatnonzero(both), len(nodes))
-            both = both[both > 0]
+                both += np.frombuffer(packer.decompress(r["counts"]), np.uint32)
             similar = 100 * both >= percent * (sizes[a] + sizes[b] - both)
             root, links = np.arange(len(nodes)), []
             for i, j in zip(a[similar].tolist(), b[similar].tolist(), strict=True):
@@ -155,7 +156,7 @@ def joined_documents(docs: DataFrame, work_dir: str, size: int = 5, percent: int
     sets, nodes = equal_sets(gram_sets(docs, size), F.col("keys"), work_dir)
     blocks = candidate_blocks(nodes, percent, BLOCK_GRAMS, work_dir, BLOCK_GRAMS // BLOCK_DOCUMENTS)
     parts = segments(block_texts(docs, blocks), size).repartition("block", "fragment").sortWithinPartitions("block", "fragment", "node")
-    counts = parts.mapInArrow(_count_fragment, "block long, nodes binary, sizes binary, pairs binary, counts binary")
+    counts = parts.mapInArrow(_count_fragment, "block long, nodes binary, sizes binary, counts binary")
     links = counts.repartition("block").sortWithinPartitions("block").mapInArrow(_link(percent), "a long, b long")
     return name_groups(sets, nodes, components(links, f"{work_dir}/groups")).select("doc_id", "n_shingles", "component_id")
 
