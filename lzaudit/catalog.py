@@ -24,6 +24,7 @@ _MODULES = {
         "hourly_traffic_volume", "late_flow_report", "top_talkers", "first_seen_remotes", "distinct_remotes_approx",
         "remote_heavy_hitters_approx", "port_scan_detection", "flow_sessions", "traffic_baseline_anomalies",
         "subnet_traffic_matrix", "subnet_utilisation", "flow_bytes_quantiles", "rule_hit_timeline",
+        "rule_decision_drift",
     ],
     access: [
         "allowlist_intervals", "audit_requests", "allowlist_as_of", "allowlist_churn", "stale_allowlist_entries",
@@ -41,9 +42,9 @@ _MODULES = {
         "inventory_audit", "compliance_scorecard", "renamed_resources", "resource_location_mismatch",
         "orphan_resources", "deployment_network_check", "snapshot_diff", "settings_history",
         "policy_settings_mismatch", "snapshot_current_merge", "resource_dependency_closure", "delete_blast_radius",
-        "nsg_rule_drift",
+        "nsg_rule_drift", "landing_zone_plan", "removal_causes",
     ],
-    estate: ["backend_readiness", "estate_exposure_report", "network_traffic_clusters"],
+    estate: ["backend_readiness", "estate_exposure_report", "network_traffic_clusters", "deployment_timeline"],
     streams: [
         "flow_rule_audit_stream", "admin_exposure_alerts_stream", "windowed_traffic_stream",
         "store_access_audit_stream", "flow_log_ingest", "request_ingest", "activity_ingest",

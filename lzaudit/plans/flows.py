@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lzaudit.operators import exposure, flows as fl, networks as nw, rules as rl, traffic as tr
+from lzaudit.operators import decisions, exposure, flows as fl, networks as nw, rules as rl, traffic as tr
 from lzaudit.sources.storage import run_dir, write_table
 from lzaudit.sources.tables import Estate
 
@@ -187,3 +187,9 @@ def rule_hit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly flows and bytes per deciding rule, one row per flow_id counted once."""
     v = one_verdict_per_flow(Estate(spark, data_dir), ["flow_id", "ts", "nsg", "direction", "priority", "rule_name", "bytes"])
     return exposure.rule_hit_timeline(v)
+
+
+def rule_decision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the platform treats flows otherwise than the rule table says."""
+    est = Estate(spark, data_dir)
+    return decisions.rule_decision_drift(classified(est), est.flow_decisions, est.security_rules)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lzaudit.operators import graph, history as hi, inventory as inv, networks as nw, rule_drift
+from lzaudit.operators import graph, history as hi, inventory as inv, locks as lk, networks as nw, plan, removals, rule_drift
 from lzaudit.sources.storage import run_dir, write_table
 from lzaudit.sources.tables import Estate
 
@@ -161,3 +161,20 @@ def delete_blast_radius(spark: SparkSession, data_dir: str, out_dir: str | None
     return c.groupBy("snapshot_date", F.col("src").alias("resource_id")).agg(
         F.count(F.when(F.col("hops") == 1, 1)).alias("direct"), F.count(F.lit(1)).alias("dependents")
     )
+
+
+def landing_zone_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What to create and update, in order, so that every valid deployment is as declared on the newest snapshot date."""
+    i = Inventory(spark, data_dir)
+    newest = i.est.resource_snapshots.agg(F.max("snapshot_date")).first()[0]
+    i.snapshots = i.snapshots.filter(F.col("snapshot_date") == F.lit(newest).cast("date"))
+    rec = write_table(i.reconciled(), f"{run_dir(spark, 'landing_zone_plan', out_dir)}/reconciled")
+    return plan.landing_zone_plan(rec, i.settings(), i.links(rec))
+
+
+def removal_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deletes that may have removed each resource missing since the snapshot before."""
+    i = Inventory(spark, data_dir)
+    removed = removals.with_group(removals.removed_resources(i.snapshots), i.snapshots)
+    activity = lk.one_per_activity(i.est.activity_log)
+    return removals.removal_causes(removed, activity.filter(lk.is_delete_attempt()))

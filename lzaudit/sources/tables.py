@@ -84,6 +84,7 @@ SCHEMAS: dict[str, StructType] = {
         ("protocol", S), ("source_address_prefix", S), ("destination_address_prefix", S), ("source_port_range", S),
         ("destination_port_range", S), ("destination_port_ranges", ArrayType(S)),
     ),
+    "flow_decisions": _schema(("flow_id", L), ("decision", S), ("rule_name", S)),
 }
 
 

@@ -9,6 +9,7 @@ from collections import Counter
 TABLES = [
     "deployments", "networks", "flow_logs", "security_rules", "service_tags", "store_policies", "firewall_edits",
     "store_requests", "activity_log", "sign_ins", "role_grants", "resource_snapshots",
+    "flow_decisions",
 ]
 
 
