@@ -15,10 +15,10 @@ from lzaudit.functions.ipv4 import in_range, ipv4_value, parse_cidr
 from lzaudit.functions.joins import broadcast_if_small
 from lzaudit.operators.networks import network_ranges, subnet_name, subnet_cidr, subnet_of
 
-# Largest tag table that is packed into a broadcast lookup. The lookup has at
-# most 65,536 rows (one per /16 block); its arrays hold one entry per range and
-# block touched, a few tens of bytes each.
-MAX_TAG_RANGES = 250_000
+# Most entries that a broadcast tag lookup may be made of: one per range and
+# /16 block touched, so 65,536 for a range of all addresses.
+MAX_TAG_ENTRIES = 250_000
+
 
 def empty_tags() -> Column:
     return F.array().cast("array<string>")
@@ -82,24 +82,39 @@ def service_tag_ranges(service_tags: DataFrame) -> DataFrame:
     )
 
 
-def tag_lookup(service_tags: DataFrame) -> DataFrame:
-    """Tag ranges grouped by the /16 blocks they touch.
+def tag_entries(service_tags: DataFrame) -> DataFrame:
+    """The part of each tag range in each /16 block that it touches: block, lo, hi and tag."""
+    r = service_tag_ranges(service_tags).filter("valid").select("tag", "first_ip", "last_ip").distinct()
+    r = r.withColumn("block", F.explode(F.sequence(F.shiftright("first_ip", 16), F.shiftright("last_ip", 16))))
+    start = F.shiftleft("block", 16)
+    return r.select("block", F.greatest("first_ip", start).alias("lo"), F.least("last_ip", start + 65535).alias("hi"), "tag")
+
+
+def tag_lookup(entries: DataFrame) -> DataFrame:
+    """One row per /16 block (at most 65,536) with its segments: lo, hi and all tags that hold there.
 
-    One row per /16 block (at most 65,536 rows) holding the ranges that
-    touch it, so each address finds its candidate ranges with one equi-join
-    and checks only those.
+    Overlapping ranges are cut where any of them starts or ends. An address so
+    lies in one segment at most, whose sorted tags are ready to use.
     """
-    r = service_tag_ranges(service_tags).filter("valid")
-    r = r.select("tag", F.col("first_ip").alias("lo"), F.col("last_ip").alias("hi")).distinct()
-    r = r.withColumn("block", F.explode(F.sequence(F.shiftright("lo", 16), F.shiftright("hi", 16))))
-    return r.groupBy("block").agg(F.collect_list(F.struct("lo", "hi", "tag")).alias("ranges"))
+    def cut(ranges: Column) -> Column:
+        edges = F.array_sort(F.array_distinct(F.concat(F.transform(ranges, lambda r: r["lo"]), F.transform(ranges, lambda r: r["hi"] + 1))))
+
+        def segment(lo: Column, i: Column) -> Column:
+            held = F.filter(ranges, lambda r: in_range(lo, r["lo"], r["hi"]))
+            tags = F.array_sort(F.array_distinct(F.transform(held, lambda r: r["tag"])))
+            return F.struct(lo.alias("lo"), (F.get(edges, i + 1) - 1).alias("hi"), tags.alias("tags"))
+
+        return F.filter(F.transform(edges, segment), lambda s: F.size(s["tags"]) > 0)
+
+    blocks = entries.groupBy("block").agg(F.collect_list(F.struct("lo", "hi", "tag")).alias("ranges"))
+    return blocks.select("block", cut(F.col("ranges")).alias("segments"))
 
 
-def _tags_of(addr: Column, ranges: Column, network: Column) -> Column:
-    hits = F.transform(F.filter(ranges, lambda r: in_range(addr, r["lo"], r["hi"])), lambda r: r["tag"])
+def _tags_of(addr: Column, segments: Column, network: Column) -> Column:
+    own = F.get(F.filter(segments, lambda s: in_range(addr, s["lo"], s["hi"])), 0)["tags"]
+    tags = F.coalesce(own, empty_tags())
     in_vnet = F.coalesce(F.exists(network, lambda r: in_range(addr, r["lo"], r["hi"])), F.lit(False))
-    vnet = F.when(in_vnet, F.array(F.lit("VirtualNetwork"))).otherwise(empty_tags())
-    return F.array_sort(F.array_distinct(F.concat(F.coalesce(hits, empty_tags()), vnet)))
+    return F.when(in_vnet, F.array_sort(F.array_union(tags, F.array(F.lit("VirtualNetwork"))))).otherwise(tags)
 
 
 def tag_flows(attributed: DataFrame, service_tags: DataFrame) -> DataFrame:
@@ -110,14 +125,13 @@ def tag_flows(attributed: DataFrame, service_tags: DataFrame) -> DataFrame:
     flow's own network. Tags are distinct and sorted; a NULL or invalid
     address gets an empty array. The row count never changes.
     """
-    n = service_tags.limit(MAX_TAG_RANGES + 1).count()
-    lookup = tag_lookup(service_tags)
-    if n <= MAX_TAG_RANGES:
+    entries = tag_entries(service_tags)
+    lookup = tag_lookup(entries)
+    if entries.limit(MAX_TAG_ENTRIES + 1).count() <= MAX_TAG_ENTRIES:
         lookup = F.broadcast(lookup)
-    # One lookup joined under two names: both joins share one broadcast.
     s, t = lookup.alias("_s"), lookup.alias("_d")
     d = attributed.join(s, F.shiftright(attributed["src_addr"], 16) == F.col("_s.block"), "left")
     d = d.join(t, F.shiftright(d["dst_addr"], 16) == F.col("_d.block"), "left")
-    d = d.withColumn("src_tags", _tags_of(F.col("src_addr"), F.col("_s.ranges"), F.col("network_ranges")))
-    d = d.withColumn("dst_tags", _tags_of(F.col("dst_addr"), F.col("_d.ranges"), F.col("network_ranges")))
-    return d.drop(F.col("_s.block"), F.col("_s.ranges"), F.col("_d.block"), F.col("_d.ranges"))
+    d = d.withColumn("src_tags", _tags_of(F.col("src_addr"), F.col("_s.segments"), F.col("network_ranges")))
+    d = d.withColumn("dst_tags", _tags_of(F.col("dst_addr"), F.col("_d.segments"), F.col("network_ranges")))
+    return d.drop(F.col("_s.block"), F.col("_s.segments"), F.col("_d.block"), F.col("_d.segments"))

@@ -21,8 +21,12 @@ REQUEST_COLUMNS = [
 
 
 def one_per_request(df: DataFrame) -> DataFrame:
-    """Keep one row per request_id (rows sharing a request_id are copies)."""
-    return df.dropDuplicates(["request_id"])
+    """Keep one row per request_id (rows sharing a request_id are copies).
+
+    Whole rows are compared, so later filters still reach the scan: narrow
+    ``df`` to the columns needed first.
+    """
+    return df.dropDuplicates()
 
 
 def audit_requests(requests: DataFrame, intervals: DataFrame, policies: DataFrame) -> DataFrame:

@@ -114,18 +114,17 @@ def distinct_remotes_approx(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
 def remote_heavy_hitters(flows: DataFrame, support: float = 0.001, min_flows: int = 10_000) -> DataFrame:
     """Remote addresses carrying at least ``support`` of a network's flows.
 
-    Counts are exact: one partial aggregation per (network, remote) and one
-    per network, joined on the network. A network with a large share of the
-    traffic is spread over its remotes, and the per-network totals are one
-    row each.
+    Counts are exact, and the flows are read once: a network's total is the sum
+    over its remotes, so a network with a large share of the traffic is spread
+    over them, and only one row for each remote is joined.
     """
     f = one_per_flow(flows.select("flow_id", "network_id", remote_ip().alias("remote_ip")))
-    totals = f.groupBy("network_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_flows)
-    per = f.filter(F.col("remote_ip").isNotNull()).groupBy("network_id", "remote_ip").agg(
-        F.count(F.lit(1)).alias("est_flows")
-    )
-    j = per.join(totals, "network_id")
-    return j.filter(F.col("est_flows") >= F.lit(support) * F.col("n")).select("network_id", "remote_ip", "est_flows")
+    per = f.groupBy("network_id", "remote_ip").agg(F.count(F.lit(1)).alias("est_flows"))
+    totals = per.groupBy("network_id").agg(F.sum("est_flows").alias("n")).filter(F.col("n") >= min_flows)
+    # A condition on the count as well: one on the address alone would be moved before
+    # the counting on this side, which then could not share the other side's.
+    carried = F.when(F.col("remote_ip").isNotNull(), F.col("est_flows"))
+    return per.join(totals, "network_id").filter(carried >= F.lit(support) * F.col("n")).select("network_id", "remote_ip", "est_flows")
 
 
 def port_scan_detection(flows: DataFrame, min_ports: int = 20, window: str = "10 minutes") -> DataFrame:

@@ -15,7 +15,7 @@ AUDIT_COLUMNS = ["request_id", "ts", "store_id", "client_ip", "allowed", "reason
 def audited(est: Estate, one_per_request: bool = True, intervals: DataFrame | None = None) -> DataFrame:
     req = est.store_requests
     if one_per_request:
-        req = rq.one_per_request(req)
+        req = rq.one_per_request(req.drop("user_agent"))
     iv = al.allowlist_intervals(est.firewall_edits) if intervals is None else intervals
     return rq.audit_requests(req, iv, est.store_policies)
 
