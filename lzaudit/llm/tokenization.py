@@ -7,7 +7,9 @@ and each process keeps the ids of the pieces it has met.
 
 from __future__ import annotations
 
+import os
 import re
+import struct
 from functools import lru_cache
 from itertools import islice
 
@@ -30,6 +32,8 @@ class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
 
     def __init__(self, path: str):
+        # Pieces are short: handing them to threads takes longer than encoding them, and each task has its core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.pieces: dict[str, bytes] = {}
@@ -46,7 +50,8 @@ class Encoder:
             for i in range(0, len(new), 10_000):
                 some = new[i : i + 10_000]
                 for piece, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                    self.pieces[piece] = b"".join(x.to_bytes(4, "little") for x in e.ids)
+                    ids = e.ids
+                    self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
             for own in cut:
                 yield b"".join(map(self.pieces.__getitem__, own))
 
