@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lzaudit.landing_zone import BASELINE, LINK_RULES
-from lzaudit.operators import inventory as inv, removals, timeline
+from lzaudit.operators import flows as flow_operators, inventory as inv, removals, timeline
 from lzaudit.operators.decisions import rule_decision_drift
 from lzaudit.operators.plan import landing_zone_plan, stages
-from lzaudit.plans import flows, inventory
+from lzaudit.plans import access, flows, inventory
 from lzaudit.sources.tables import read_table
+from lzaudit.streaming.common import on_days
 from tests.build import table, ts
 
 D0, D1 = dt.date(2026, 3, 1), dt.date(2026, 3, 3)
@@ -117,3 +118,25 @@ def test_removals_are_those_of_the_snapshot_diff(spark, sf001):
     causes = inventory.removal_causes(spark, sf001)
     assert causes.count() == inventory.snapshot_diff(spark, sf001).filter("change = 'removed'").count() > 0
     assert "NestedLoop" not in causes._jdf.queryExecution().toString()
+
+
+def test_filters_reach_the_scans(spark, sf0001, tmp_path):
+    plan = access.policy_breaches(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "LessThan(status_code,400)" in plan
+    rows = spark.createDataFrame([(1, D0), (2, D1), (3, None)], "id long, day date")
+    rows.write.partitionBy("day").parquet(str(tmp_path / "days"))
+    some = on_days(spark.read.schema(rows.schema).parquet(str(tmp_path / "days")), "day", [D1, None])
+    assert sorted(r.id for r in some.collect()) == [2, 3]
+    scan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [(day" in scan or "PartitionFilters: [((day" in scan
+
+
+def test_tag_segments(spark):
+    tags = table(spark, "service_tags", [{"tag": t, "cidr": c} for t, c in (("All", "0.0.0.0/0"), ("Net", "10.0.0.0/24"), ("Host", "10.0.0.7/32"))])
+    entries = flow_operators.tag_entries(tags)
+    assert entries.count() == 65_538
+    segments = flow_operators.tag_lookup(entries).filter(F.col("block") == 10 << 8).first().segments
+    base = 10 << 24
+    assert [(s.lo - base, s.hi - base, s.tags) for s in segments] == [
+        (0, 6, ["All", "Net"]), (7, 7, ["All", "Host", "Net"]), (8, 255, ["All", "Net"]), (256, 65_535, ["All"]),
+    ]
