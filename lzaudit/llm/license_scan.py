@@ -3,6 +3,9 @@
 Each template is compiled to an automaton over words: optional regions may be
 skipped, replaceable ones take any words up to a limit, and all other wording
 must match exactly. An automaton only starts where its first words stand.
+
+A ban on commercial use inside a notice or close to it makes another license of
+it: the text gets the label ``non-commercial`` in place of the notice's.
 """
 
 from __future__ import annotations
@@ -14,10 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lzaudit.llm.license_templates import NOTICES, PHRASES
+from lzaudit.llm.license_templates import NOTICES, PHRASES, RESTRICTIONS
 from lzaudit.llm.text import content_words, read, utf8
 
 _MARK = re.compile(r"<<(beginOptional|endOptional|var;max=(\d+))>>")
+RESTRICTED = "non-commercial"
+# A restriction so many words before or after a notice belongs to it.
+NEAR_WORDS = 60
 FOUND = "array<struct<label:string,phrase:boolean,start:int,end:int,wording:int>>"
 
 
@@ -105,11 +111,20 @@ def scan(raw: bytes, automata: list[Automaton]) -> tuple[int, list[dict]]:
             if (end := a.end(words, number)) is not None:
                 found.append({"label": a.label, "phrase": a.phrase, "start": number, "end": end, "wording": a.wording})
             at = line.find(opening, at + 1)
-    return len(words), found
+    bans = [m for m in found if m["label"] == RESTRICTED]
+
+    def altered(m: dict) -> bool:
+        return any(m["start"] - NEAR_WORDS <= b["end"] and b["start"] <= m["end"] + NEAR_WORDS for b in bans)
+
+    return len(words), [m for m in found if m["phrase"] or m["label"] == RESTRICTED or not altered(m)]
 
 
 def find_licenses(text: str | Column, phrases: list[tuple[str, str]] = PHRASES, notices: list[tuple[str, str]] = NOTICES) -> Column:
-    """(n_words, found): every place of a license wording. A null or empty text has none."""
+    """(n_words, found): every place of a license wording. A null or empty text has none.
+
+    Rows are judged one by one, so repeated rows get equal results.
+    """
+    notices = notices + [(RESTRICTED, r) for r in RESTRICTIONS]
     automata = [Automaton.of(*p, phrase=True) for p in phrases] + [Automaton.of(*n) for n in notices]
 
     def find(texts: pa.Array) -> pa.Array:

@@ -12,20 +12,69 @@ PHRASES = [
     ("cc-by-nc", "cc by nc"),
 ]
 
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+    associated documentation files (the "Software"), to deal in the Software without restriction, including without
+    limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+    Software, and to permit persons to whom the Software is furnished to do so"""
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+    LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+    <<var;max=12>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+    OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE"""
+
+# Whole license texts and the notices that place a work under a license.
 NOTICES = [
-    ("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-        associated documentation files (the "Software"), to deal in the Software without restriction"""),
-    ("apache-2", """Licensed under the Apache License, Version 2.0 <<beginOptional>>(the "License")<<endOptional>>"""),
+    ("mit", f"""{_MIT_GRANT}, subject to the following conditions: The above copyright notice and this permission notice
+        <<beginOptional>>(including the next paragraph)<<endOptional>> shall be included in all copies or substantial
+        portions of the Software. {_MIT_DISCLAIMER}"""),
+    ("mit-0", f"{_MIT_GRANT}. {_MIT_DISCLAIMER}"),
+    ("apache-2", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
+        <<var;max=3>> except in compliance with the License. You may obtain a copy of the License at
+        <<var;max=10>> Unless required by applicable law or agreed to in writing, software distributed under the License is
+        distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied"""),
     ("gpl-2", """GNU General Public License <<beginOptional>>as published by the Free Software Foundation<<endOptional>>
         <<beginOptional>>either<<endOptional>> version 2"""),
     ("gpl-3", """GNU General Public License <<beginOptional>>as published by the Free Software Foundation<<endOptional>>
         <<beginOptional>>either<<endOptional>> version 3"""),
-    ("bsd", """Redistribution and use in source and binary forms, with or without modification, are permitted
-        <<beginOptional>>(subject to the limitations in the disclaimer below)<<endOptional>> provided that the
-        following conditions are met"""),
-    ("isc", """Permission to use, copy, modify, <<beginOptional>>and/or<<endOptional>> <<beginOptional>>and<<endOptional>>
-        distribute this software for any purpose with or without fee is hereby granted, provided that the above
-        copyright notice and this permission notice appear in all copies"""),
-    ("cc-by-nc", """licensed under <<beginOptional>>a<<endOptional>> Creative Commons Attribution NonCommercial
-        <<var;max=3>> License"""),
+    ("bsd", """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: <<beginOptional>>1.<<endOptional>> Redistributions of source code must retain the
+        above copyright notice, this list of conditions and the following disclaimer. <<beginOptional>>2.<<endOptional>>
+        Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+        disclaimer in the documentation and/or other materials provided with the distribution.
+        <<beginOptional>><<beginOptional>>3.<<endOptional>> Neither the name of <<var;max=12>> nor the names of
+        <<var;max=3>> contributors may be used to endorse or promote products derived from this software without specific
+        prior written permission.<<endOptional>> THIS SOFTWARE IS PROVIDED BY <<var;max=12>> "AS IS" AND ANY EXPRESS OR
+        IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+        PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<var;max=12>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+        SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+        SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+        WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+        OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE"""),
+    ("isc", """Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any
+        purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice
+        appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND <<var;max=12>> DISCLAIMS ALL WARRANTIES WITH REGARD TO
+        THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<var;max=12>> BE
+        LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF
+        USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
+        CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE"""),
+    # The version is mandatory wording: what stands between it and "License" names a country or "International".
+    *(
+        (label, f"""licensed under <<beginOptional>>a<<endOptional>> <<beginOptional>>the<<endOptional>> Creative Commons
+            Attribution NonCommercial {terms} {version} <<var;max=3>> License""")
+        for label, terms in [("cc-by-nc", ""), ("cc-by-nc-sa", "ShareAlike"), ("cc-by-nc-nd", "NoDerivs"), ("cc-by-nc-nd", "NoDerivatives")]
+        for version in ("1.0", "2.0", "2.1", "2.5", "3.0", "4.0")
+    ),
+]
+
+# Wordings that take commercial use out of a license they are added to.
+RESTRICTIONS = [
+    "commercial use is prohibited",
+    "commercial use is not permitted",
+    "commercial use is not allowed",
+    "may not be used for commercial purposes",
+    "must not be used for commercial purposes",
+    "for non-commercial purposes only",
+    "for noncommercial purposes only",
+    "for non-commercial use only",
+    "for noncommercial use only",
+    "does not grant to you, the right to sell the software",
 ]
