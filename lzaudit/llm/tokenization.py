@@ -43,7 +43,7 @@ class Encoder:
         texts = iter(texts)
         while group := list(islice(texts, _TEXTS_AT_ONCE)):
             cut = [_PIECE.findall(t or "") for t in group]
-            new = list(set().union(*cut) - self.pieces.keys())
+            new = list(set().union(*cut).difference(self.pieces))
             if len(self.pieces) + len(new) > MAX_PIECES:
                 self.pieces.clear()
                 new = list(set().union(*cut))

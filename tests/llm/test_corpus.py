@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import unicodedata
 import zlib
 from itertools import combinations
@@ -77,6 +78,32 @@ def test_license_templates():
         assert automaton.end(license_scan.content_words(text.encode()), 0) == end
 
 
+def filled(label: str) -> str:
+    """The text of a notice template with its optional words left in and names put in."""
+    template = next(t for own, t in license_scan.NOTICES if own == label)
+    return re.sub(r"<<(begin|end)Optional>>", " ", re.sub(r"<<var;max=\d+>>", " Example Company ", template))
+
+
+def test_altered_licenses_lose_the_plain_label(spark, tmp_path):
+    mit, by_nc = filled("mit"), "This work is licensed under a Creative Commons Attribution-NonCommercial{} License."
+    # The altered licenses are made up for the test.
+    texts = {
+        "mit": [mit, f"Copyright 2020\n{mit.upper()}.", mit.replace("(including the next paragraph)", "")],
+        "mit-0": [filled("mit-0")],
+        "": [mit.replace("sublicense, ", ""), mit[: len(mit) // 2], by_nc.format("-Whatever 3.0"), "", None],
+        "non-commercial": [f"{mit}. Commercial use is prohibited.", mit.replace("conditions:", "conditions: commercial use is not permitted.")],
+        "bsd": [filled("bsd")], "isc": [filled("isc")],
+        "cc-by-nc": [by_nc.format(" 4.0 International"), by_nc.format(" 3.0 United States")],
+        "cc-by-nc-nd": [by_nc.format("-NoDerivs 3.0 Unported")], "cc-by-nc-sa": [by_nc.format("-ShareAlike 3.0 Unported")],
+        "mit,non-commercial": [f"{mit} {'word ' * 80} for non-commercial use only"],
+        "apache-2": [filled("apache-2"), "the Apache License, Version 2.0"],
+    }
+    rows = [(label, text) for label, some in texts.items() for text in some]
+    docs(spark, [(k, text) for k, (_, text) in enumerate(rows)]).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.labels for r in license_scan.document_licenses(spark, str(tmp_path)).collect()}
+    assert [got[k] for k in range(len(rows))] == [label for label, _ in rows]
+
+
 def test_repeated_windows_and_lines(spark):
     texts = [*ODD, (20, "a b c d a b c\na b c d a b c\n\n"), (21, " ".join(random.Random(3).choices([a + b for a in WORDS for b in WORDS], k=200)))]
     rows = quality_rules.judge_quality(docs(spark, texts)).collect()
@@ -253,3 +280,9 @@ def check_counts(path, texts):
     texts += [t for _, t in ODD]
     assert count.by_word and count(texts) == [len(count.model.encode(t or "")) for t in texts]
     assert count([None, ""]) == [0, 0]
+    # Random characters, made up to give many ties, rare signs and runs of spaces.
+    rng = random.Random(1)
+    texts = ["".join(rng.choices("aab  e\nth é漢字\x00▁!?👍🏽न्<0x41>\t'ﬁ½", k=rng.randrange(60))) for _ in range(2000)]
+    want = [len(ids) for ids in count.model.encode(texts)]
+    assert count(texts) == want
+    assert [count.count_word(count.model.normalize(t)) if t else 0 for t in texts] == want
