@@ -2,9 +2,10 @@
 
 Keys are hashed into a bit array; those alone in their place are settled
 there, the others go on to a smaller array with another hash. A key's number
-is the count of settled places before its own, so the index takes about three
-bits a key and a look-up a few hashes, whatever the number of keys. It stores
-no keys: a fingerprint of 32 bits tells strangers apart.
+is the count of settled places before its own, so a look-up takes a few hashes,
+whatever the number of keys. ``arrays`` takes three to four bits a key and a
+fingerprint of 32 bits, which tells strangers apart; counts held in memory take
+more.
 """
 
 from __future__ import annotations

@@ -4,7 +4,8 @@ A shard is two files. ``NAME.ids`` holds the ids of its documents one after
 another, as little-endian unsigned integers of 16 bits (32 for a vocabulary
 over 65,536) and nothing else. ``NAME.idx`` (a NumPy archive) maps a document
 key to its place in them by a minimal perfect hash. Shards follow the order of
-doc_id, and a manifest table lists them.
+doc_id, and a manifest table lists them with the keys they span, so that a
+look-up opens one shard.
 
 Only files named in the manifest count: a lost or repeated task leaves files
 that no manifest row names.
@@ -16,13 +17,15 @@ import io
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lzaudit.llm.key_index import KeyIndex
@@ -33,7 +36,12 @@ from lzaudit.sources.storage import run_dir, write_table
 # A shard is closed once it holds so many ids, so that a reader can hold it whole.
 SHARD_IDS = 1 << 24
 
-MANIFEST = "part int, shard int, path string, n_docs long, n_ids long"
+# first_key and last_key are null in a shard whose rows all lack a key.
+MANIFEST = "part int, shard int, path string, n_docs long, n_ids long, first_key long, last_key long"
+_MANIFEST_ROW = pa.schema([
+    ("part", pa.int32()), ("shard", pa.int32()), ("path", pa.string()), ("n_docs", pa.int64()), ("n_ids", pa.int64()),
+    ("first_key", pa.int64()), ("last_key", pa.int64()),
+])
 _STORED = "doc_id long, position long, n_tokens long, ids_crc32 long"
 
 
@@ -41,6 +49,12 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path with the file system that Spark takes it to be on, so that executors write to the same one."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(path).toString()
+
+
 class Shard:
     """One shard, opened for look-ups; ids come as NumPy arrays without reading the rest."""
 
@@ -67,6 +81,29 @@ class Shard:
         return np.where(number >= 0, self.first[number], -1) if len(self.first) else number
 
 
+class TokenFiles:
+    """Keyed access to all shards, for a training loader.
+
+    ``manifest`` holds the collected rows of the manifest, one a shard.
+    """
+
+    def __init__(self, manifest: Iterable[Row], open_shards: int = 8):
+        keyed = sorted((row.last_key, row.first_key, row.path) for row in manifest if row.last_key is not None)
+        self.last, self.spans = [last for last, _, _ in keyed], keyed
+        self._shard = lru_cache(open_shards)(Shard)
+
+    def ids(self, doc_id: int) -> np.ndarray | None:
+        """The ids of a document (of the first, where documents share a key), its end id last; nothing for an unknown key."""
+        at = bisect_left(self.last, doc_id)
+        if at == len(self.last) or doc_id < self.spans[at][1]:
+            return None
+        shard = self._shard(self.spans[at][2])
+        place = int(shard.find(np.array([doc_id], np.int64))[0])
+        # The index takes one stranger in 2**32 for a key it holds; the stored keys tell.
+        known = place >= 0 and shard.keys[place - (len(shard) - len(shard.keys))] == doc_id
+        return shard.document(place) if known else None
+
+
 def _write_shard(path: str, keys: list[int | None], lengths: list[int], dtype: np.dtype) -> None:
     known = np.array([k for k in keys if k is not None], np.int64)
     distinct, first = np.unique(known, return_index=True)
@@ -87,7 +124,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, out_dir: str) -> DataFram
     with id 0; a null or empty text is that id alone. Rows that repeat a doc_id
     are all stored, side by side; rows with a null doc_id come first and have no key.
     """
-    spark = docs.sparkSession
+    out_dir = _qualified(docs.sparkSession, out_dir)
     files, at = _open(out_dir)
     files.create_dir(at, recursive=True)
 
@@ -100,11 +137,15 @@ def write_token_files(docs: DataFrame, tokenizer: str, out_dir: str) -> DataFram
             nonlocal stream, shard
             stream.close()
             _write_shard(path, keys, lengths, dtype)
-            row = {"part": part, "shard": shard, "path": path, "n_docs": len(keys), "n_ids": sum(lengths)}
+            # Keys ascend, and rows without one come first.
+            row = {
+                "part": part, "shard": shard, "path": path, "n_docs": len(keys), "n_ids": sum(lengths),
+                "first_key": next((k for k in keys if k is not None), None), "last_key": keys[-1],
+            }
             stream, shard = None, shard + 1
             keys.clear()
             lengths.clear()
-            return pa.RecordBatch.from_pylist([row], pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("path", pa.string()), ("n_docs", pa.int64()), ("n_ids", pa.int64())]))
+            return pa.RecordBatch.from_pylist([row], _MANIFEST_ROW)
 
         size = 0
         for batch in batches:

@@ -258,6 +258,21 @@ def test_token_files_give_back_what_the_tokenizer_makes(spark, tmp_path):
         at += len(ids)
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
+def test_one_shard_answers_for_each_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "SHARD_IDS", 50)
+    path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    texts = [*ODD, *((2 * i, prose(i, 9)) for i in range(10, 60))]
+    manifest = token_files.write_token_files(docs(spark, texts), path, str(tmp_path / "t")).collect()
+    assert len(manifest) > 5 and all(row.path.startswith("file:") for row in manifest)
+    tokenizer, files = Tokenizer.from_file(path), token_files.TokenFiles(manifest)
+    for key, text in texts:
+        if key is not None:
+            assert files.ids(key).tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+    assert [files.ids(key) for key in (-5, 0, 7, 21, 119, 1000)] == [None] * 6
+    assert token_files.TokenFiles([]).ids(1) is None
+
+
 @pytest.mark.parametrize("kind", ["bpe", "unigram"])
 def test_counts_equal_the_tokenizer(tmp_path, kind):
     rng = random.Random(2)
