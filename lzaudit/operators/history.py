@@ -105,33 +105,30 @@ def settings_history(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def merge_snapshot(current: DataFrame, day_rows: DataFrame, day: dt.date) -> DataFrame:
-    """Upsert one snapshot date into the current-state table.
-
-    New resources are inserted at version 1, changed ones updated with the
-    version raised, unchanged ones touched, and resources absent on ``day``
-    marked deleted (keeping their last attributes). ``day_rows`` holds one
-    row per resource_id of that date.
+def merge_snapshots(current: DataFrame, rows: DataFrame, newest: dt.date) -> DataFrame:
+    """Upsert snapshot rows into the current-state table, all their dates at once.
+
+    New resources start at version 1, and each date on which the attributes differ
+    from those last seen raises it. Resources absent on ``newest``, the last date of
+    ``rows``, are marked deleted and keep their last attributes. ``rows`` holds one
+    row per resource and date, all later than those merged into ``current``.
+    The window is per resource, whose rows number at most the new dates and one.
     """
-    d = F.lit(day).cast("date")
-    rows = day_rows.select("resource_id", "deployment_id", "kind", "name", "parent", "settings", "links")
-    n = rows.select("resource_id", *[F.col(c).alias(f"n_{c}") for c in rows.columns if c != "resource_id"], F.lit(True).alias("_here"))
-    j = current.join(n, "resource_id", "full_outer")
-    here = F.col("_here").isNotNull()
-    known = F.col("version").isNotNull()
-    cur_attr = F.struct(F.col("kind"), F.col("name"), F.col("parent"), map_key("settings"), map_key("links"))
-    new_attr = F.struct(F.col("n_kind"), F.col("n_name"), F.col("n_parent"), map_key("n_settings"), map_key("n_links"))
-    changed = known & here & (cur_attr != new_attr)
-    out = [F.col("resource_id")]
-    for c in ("deployment_id", "kind", "name", "parent", "settings", "links"):
-        out.append(F.when(here, F.col(f"n_{c}")).otherwise(F.col(c)).alias(c))
-    out += [
-        F.when(known, F.col("first_seen")).otherwise(d).alias("first_seen"),
-        F.when(here, d).otherwise(F.col("last_seen")).alias("last_seen"),
-        (~here).alias("deleted"),
-        F.when(~known, F.lit(1)).otherwise(F.col("version") + changed.cast("int")).alias("version"),
-    ]
-    return j.select(*out)
+    own = ["deployment_id", "kind", "name", "parent", "settings", "links"]
+    known = current.select("resource_id", *own, "first_seen", "last_seen", "version")
+    day = F.col("snapshot_date")
+    seen = known.unionByName(rows.select("resource_id", *own, day.alias("first_seen"), day.alias("last_seen"), F.lit(None).cast("int").alias("version")))
+    before = F.lag(attributes()).over(Window.partitionBy("resource_id").orderBy("last_seen"))
+    changed = F.coalesce(before != attributes(), F.lit(False)).cast("int")
+    merged = seen.withColumn("changed", changed).groupBy("resource_id").agg(
+        F.max_by(F.struct(*own), "last_seen").alias("last"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        (F.coalesce(F.max("version"), F.lit(1)) + F.sum("changed")).cast("int").alias("version"),
+    )
+    return merged.select(
+        "resource_id", "last.*", "first_seen", "last_seen", (F.col("last_seen") < F.lit(newest)).alias("deleted"), "version"
+    )
 
 
 def policy_text() -> dict[str, Column]:

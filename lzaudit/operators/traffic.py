@@ -10,6 +10,8 @@ network holding a large share of the traffic does not load one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,19 +114,21 @@ def distinct_remotes_approx(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def remote_heavy_hitters(flows: DataFrame, support: float = 0.001, min_flows: int = 10_000) -> DataFrame:
-    """Remote addresses carrying at least ``support`` of a network's flows.
+    """Remote addresses carrying about ``support`` of a network's flows or more.
 
-    Counts are exact, and the flows are read once: a network's total is the sum
-    over its remotes, so a network with a large share of the traffic is spread
-    over them, and only one row for each remote is joined.
+    One pass: each task keeps a frequent-items sketch for every network it meets, and
+    only sketches are merged, so what is shuffled for a network does not grow with its
+    remotes. A remote with the full share is always reported, one with less than three
+    quarters of it never, and ``est_flows`` lies under the true count by a quarter of it at most.
     """
+    error = support / 4
+    # The sketch fills three quarters of a table; with s places, a count is at most 3.5 / s of all flows too high.
+    tracked = math.ceil(0.75 * 3.5 / error)
     f = one_per_flow(flows.select("flow_id", "network_id", remote_ip().alias("remote_ip")))
-    per = f.groupBy("network_id", "remote_ip").agg(F.count(F.lit(1)).alias("est_flows"))
-    totals = per.groupBy("network_id").agg(F.sum("est_flows").alias("n")).filter(F.col("n") >= min_flows)
-    # A condition on the count as well: one on the address alone would be moved before
-    # the counting on this side, which then could not share the other side's.
-    carried = F.when(F.col("remote_ip").isNotNull(), F.col("est_flows"))
-    return per.join(totals, "network_id").filter(carried >= F.lit(support) * F.col("n")).select("network_id", "remote_ip", "est_flows")
+    frequent = F.expr(f"approx_top_k(remote_ip, {math.ceil(2 / support)}, {tracked})")
+    per = f.groupBy("network_id").agg(F.count(F.lit(1)).alias("n"), frequent.alias("frequent")).filter(F.col("n") >= min_flows)
+    hits = per.select("network_id", "n", F.inline("frequent")).filter(F.col("item").isNotNull() & (F.col("count") >= F.lit(support) * F.col("n")))
+    return hits.select("network_id", F.col("item").alias("remote_ip"), (F.col("count") - F.floor(F.lit(error) * F.col("n"))).alias("est_flows"))
 
 
 def port_scan_detection(flows: DataFrame, min_ports: int = 20, window: str = "10 minutes") -> DataFrame:

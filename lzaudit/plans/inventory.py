@@ -34,6 +34,10 @@ class Inventory:
     def settings(self) -> DataFrame:
         return inv.audit_settings(self.snapshots)
 
+    def written(self, job: str, out_dir: str | None = None) -> DataFrame:
+        """The reconciled inventory as a table, for jobs that read it more than once."""
+        return write_table(self.reconciled(), f"{run_dir(self.est.spark, job, out_dir)}/reconciled")
+
     def links(self, reconciled: DataFrame | None = None) -> DataFrame:
         return inv.audit_links(self.reconciled() if reconciled is None else reconciled, self.snapshots)
 
@@ -76,7 +80,7 @@ def inventory_audit(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def compliance_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inventory(spark, data_dir)
-    rec = i.reconciled()
+    rec = i.written("compliance_scorecard")
     return inv.compliance_scorecard(i.deployments, i.snapshots, i.validated(), rec, i.settings(), i.links(rec))
 
 
@@ -113,30 +117,25 @@ def policy_settings_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_current_merge(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Merge the snapshot dates not merged yet, in order, into a current-state table keyed by resource.
+    """Merge the snapshot dates not merged yet into a current-state table keyed by resource.
 
-    The state after each date is a partition of the table under ``state_dir``.
-    A later call goes on from the last one, so it merges new dates alone and a
-    merged date, or one before it, changes nothing.
+    Each call with new dates adds one state, a partition of the table under
+    ``state_dir``. A later call goes on from the last one, so it merges new dates
+    alone and a merged date, or one before it, changes nothing.
     """
     path = f"{state_dir.rstrip('/') if state_dir else run_dir(spark, 'snapshot_current_merge')}/current"
     # An empty first state, so that there is a table even before any snapshot.
     spark.createDataFrame([], hi.STATE_SCHEMA).write.mode("ignore").parquet(f"{path}/merged_through=1900-01-01")
 
-    def states() -> DataFrame:
-        return spark.read.schema(f"{hi.STATE_SCHEMA}, merged_through date").parquet(path)
-
-    def state(day: dt.date) -> DataFrame:
-        return states().filter(F.col("merged_through") == F.lit(day)).select(*hi.STATE_COLUMNS)
-
-    last = states().agg(F.max("merged_through")).first()[0] or dt.date(1900, 1, 1)
-    snapshots = inv.one_per_snapshot_row(Estate(spark, data_dir).resource_snapshots)
-    days = snapshots.filter(F.col("snapshot_date") > F.lit(last)).select("snapshot_date").distinct().orderBy("snapshot_date")
-    for (day,) in days.collect():
-        rows = snapshots.filter(F.col("snapshot_date") == F.lit(day))
-        write_table(hi.merge_snapshot(state(last), rows, day), f"{path}/merged_through={day}")
-        last = day
-    return state(last)
+    states = spark.read.schema(f"{hi.STATE_SCHEMA}, merged_through date").parquet(path)
+    last = states.agg(F.max("merged_through")).first()[0] or dt.date(1900, 1, 1)
+    current = states.filter(F.col("merged_through") == F.lit(last)).select(*hi.STATE_COLUMNS)
+    new = Estate(spark, data_dir).resource_snapshots.filter(F.col("snapshot_date") > F.lit(last))
+    newest = new.agg(F.max("snapshot_date")).first()[0]
+    if newest is None:
+        return current
+    merged = hi.merge_snapshots(current, inv.one_per_snapshot_row(new), newest)
+    return write_table(merged, f"{path}/merged_through={newest}").select(*hi.STATE_COLUMNS)
 
 
 def nsg_rule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +167,7 @@ def landing_zone_plan(spark: SparkSession, data_dir: str, out_dir: str | None =
     i = Inventory(spark, data_dir)
     newest = i.est.resource_snapshots.agg(F.max("snapshot_date")).first()[0]
     i.snapshots = i.snapshots.filter(F.col("snapshot_date") == F.lit(newest).cast("date"))
-    rec = write_table(i.reconciled(), f"{run_dir(spark, 'landing_zone_plan', out_dir)}/reconciled")
+    rec = i.written("landing_zone_plan", out_dir)
     return plan.landing_zone_plan(rec, i.settings(), i.links(rec))
 
 

@@ -46,15 +46,24 @@ def test_quantiles_within_rank_error(spark, sf001):
             assert sum(x <= v for x in xs) >= q * n - 0.01 * n
 
 
-def test_heavy_hitters_exact_counts(spark, sf0001):
-    # Lower the size floor so that the small data set takes part.
-    f = read_table(spark, sf0001, "flow_logs")
-    got = {(r[0], r[1]): r[2] for r in tr.remote_heavy_hitters(f, support=0.01, min_flows=100).collect()}
-    once = tr.one_per_flow(f.select("flow_id", "network_id", tr.remote_ip().alias("remote_ip")))
-    n = {r[0]: r[1] for r in once.groupBy("network_id").count().collect()}
-    c = {(r[0], r[1]): r[2] for r in once.filter("remote_ip IS NOT NULL").groupBy("network_id", "remote_ip").count().collect()}
-    want = {k: v for k, v in c.items() if n[k[0]] >= 100 and v >= 0.01 * n[k[0]]}
-    assert got == want and want
+def test_heavy_hitters_within_error(spark):
+    # Network 1 has few frequent remotes among 60,000 others, network 2 only even ones, network 3 too few flows.
+    # Every seventh record comes twice.
+    i = F.col("id")
+    rare = F.concat(F.lit("10."), (i / 65536).cast("int"), F.lit("."), (i / 256).cast("int") % 256, F.lit("."), i % 256)
+    frequent = F.concat(F.lit("192.0.2."), F.floor(F.sqrt(i % 9973)))
+    one = spark.range(120_000).select(i, F.lit(1).alias("network_id"), F.when(i % 2 == 0, rare).when(i % 31 == 0, None).otherwise(frequent).alias("src_ip"))
+    two = spark.range(200_000, 250_000).select(i, F.lit(2), F.concat(F.lit("198.51."), (i % 1100 / 250).cast("int"), F.lit("."), i % 1100 % 250))
+    three = spark.range(300_000, 309_999).select(i, F.lit(3), F.lit("192.0.2.1"))
+    once = one.union(two).union(three).withColumnRenamed("id", "flow_id").withColumns({"direction": F.lit("Inbound"), "dst_ip": F.lit("10.9.0.4")})
+    got = {(r[0], r[1]): r[2] for r in tr.remote_heavy_hitters(once.union(once.filter("flow_id % 7 = 0")).repartition(6)).collect()}
+    counts = {(r[0], r[1]): r[2] for r in once.filter("src_ip is not null").groupBy("network_id", "src_ip").count().collect()}
+    flows = {1: 120_000, 2: 50_000, 3: 0}
+    assert {k for k, c in counts.items() if flows[k[0]] and c >= 0.001 * flows[k[0]]} <= got.keys()
+    assert len([k for k in got if k[0] == 1]) > 10 and not any(k[0] == 3 for k in got)
+    for k, estimate in got.items():
+        assert counts[k] >= 0.00075 * flows[k[0]]
+        assert counts[k] - 0.00025 * flows[k[0]] <= estimate <= counts[k]
 
 
 def test_overlaps_nested_and_identical(spark):

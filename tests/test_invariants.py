@@ -76,6 +76,6 @@ def test_merging_a_date_again_changes_nothing(spark, sf0001):
     days = sorted(r[0] for r in snaps.select("snapshot_date").distinct().collect())
     state = spark.createDataFrame([], hi.STATE_SCHEMA)
     for day in days:
-        state = hi.merge_snapshot(state, snaps.filter(F.col("snapshot_date") == day), day)
-    again = hi.merge_snapshot(state, snaps.filter(F.col("snapshot_date") == days[-1]), days[-1])
+        state = hi.merge_snapshots(state, snaps.filter(F.col("snapshot_date") == day), day)
+    again = hi.merge_snapshots(state, snaps.filter(F.col("snapshot_date") == days[-1]), days[-1])
     assert spark_rows(again.select(*hi.STATE_COLUMNS)) == spark_rows(state.select(*hi.STATE_COLUMNS))
