@@ -201,7 +201,10 @@ def lock_type_report(activity: DataFrame, end: dt.datetime = LOG_END, work_dir:
     overlap count once. A lock has the type it was put with, whatever the
     operation that lifts it says.
     """
-    changes = _stored(_lock_changes(activity).filter(F.col("change").isNotNull()), work_dir, "lock_changes")
+    operation = F.col("operation")
+    events = activity.filter(operation.endswith("/write") | (operation == LOCK_DELETE))
+    events = _stored(events.select("scope", *ORDER, "operation", "lock_name", "lock_type", "status"), work_dir, "events")
+    changes = _stored(_lock_changes(events).filter(F.col("change").isNotNull()), work_dir, "lock_changes")
     stood = _standing(stays(changes, ["scope", "lock_name"], "ts", "activity_id"), ["scope", "lock_type"], end)
     held = stood.filter("locks > 0").groupBy("scope").agg(*(
         F.sum(F.when(F.col("lock_type") == kind, _seconds("ts", "until"))).alias(f"{kind.lower()}_s")
@@ -211,7 +214,7 @@ def lock_type_report(activity: DataFrame, end: dt.datetime = LOG_END, work_dir:
     typed = last_before(changes, ["scope", "lock_name"], ORDER, F.coalesce("lock_type", F.lit("")), "_put_type", hour_bucket("ts"))
     put = F.col("change") == "put"
     typed = typed.filter(F.when(put, F.col("lock_type")).otherwise(F.col("_put_type")) == "ReadOnly")
-    writes = activity.filter(F.col("operation").endswith("/write") & (F.col("operation") != LOCK_WRITE))
+    writes = events.filter(operation.endswith("/write") & (operation != LOCK_WRITE))
     u = typed.select("scope", *ORDER, F.lit(None).cast("string").alias("status"), F.when(put, 1).otherwise(-1).alias("_delta")).unionByName(
         writes.select("scope", *ORDER, "status", F.lit(0).alias("_delta"))
     )
