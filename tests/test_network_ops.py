@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lzaudit.functions.ipv4 import ipv4_text, ipv4_value, parse_cidr
-from lzaudit.operators import flows as fl, networks as nw, rules as rl
+from lzaudit.operators import flows as fl, networks as nw, rules as rl, traffic as tr
 from lzaudit.plans import flows as pf
 from tests.build import table, ts
 
@@ -169,3 +169,26 @@ def test_network_validation_quarantines_unusable(spark, tmp_path):
     assert got == {1: True, 2: False, 3: False}
     q = spark.read.parquet(*[str(p) for p in out.glob("network_validation/*/quarantine")])
     assert {(r["network_id"], r["problem"]) for r in q.collect()} == {(2, "malformed"), (3, "no_address_space")}
+
+
+def test_sessions_across_hours(spark):
+    def flow(i, at, state, sport=1):
+        return _flow(i, "Inbound", "10.0.0.1", "10.0.0.2", sport=sport) | {"ts": ts(f"2026-03-01 {at}:00"), "flow_state": state}
+
+    flows = table(spark, "flow_logs", [
+        # Goes on over two hours; at 02:05 its last record meets the begin of the next session.
+        flow(1, "00:50", "B"), flow(2, "01:00", "C"), flow(2, "01:00", "C"), *(flow(i, f"01:{i}", "C") for i in range(14, 60, 9)),
+        flow(70, "02:05", "E"), flow(71, "02:05", "B"), flow(72, "02:20", "C"), flow(73, "02:36", "E"),
+        # At the edge, but too late; then a begin at the same instant as the first record.
+        flow(80, "00:45", "B", 2), flow(81, "01:01", "C", 2), flow(82, "01:01", "B", 2), flow(83, "01:02", "E", 2),
+        # Exactly the gap.
+        flow(90, "00:50", "C", None), flow(91, "01:05", "C", None),
+    ])
+    out = tr.flow_sessions(flows)
+    got = {(r.src_port, f"{r.session_start:%H:%M}", f"{r.session_end:%H:%M}", r.records, r.bytes, r.closed) for r in out.collect()}
+    assert got == {
+        (1, "00:50", "02:05", 9, 90, True), (1, "02:05", "02:20", 2, 20, False), (1, "02:36", "02:36", 1, 10, True),
+        (2, "00:45", "00:45", 1, 10, False), (2, "01:01", "01:02", 3, 30, True), (None, "00:50", "01:05", 2, 20, False),
+    }
+    # Looking up earlier records by joins moved every record several times.
+    assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()
