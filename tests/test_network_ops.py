@@ -171,6 +171,20 @@ def test_network_validation_quarantines_unusable(spark, tmp_path):
     assert {(r["network_id"], r["problem"]) for r in q.collect()} == {(2, "malformed"), (3, "no_address_space")}
 
 
+def test_overlapping_pairs_come_out_once_and_are_not_collected_again(spark):
+    nets = table(spark, "networks", [
+        {"network_id": 1, "address_space": ["10.0.0.0/16", "10.0.0.0/16", "bad"]},
+        {"network_id": 2, "address_space": ["10.0.0.0/16", "10.0.3.0/24"]},
+        {"network_id": 3, "address_space": ["10.1.0.0/16"]},
+    ])
+    out = nw.address_space_overlaps(nets)
+    assert sorted(map(tuple, out.collect())) == [
+        (1, 2, "10.0.0.0/16", "10.0.0.0/16", 65536), (1, 2, "10.0.0.0/16", "10.0.3.0/24", 256),
+    ]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan.split("Aggregate")[0]
+
+
 def test_sessions_across_hours(spark):
     def flow(i, at, state, sport=1):
         return _flow(i, "Inbound", "10.0.0.1", "10.0.0.2", sport=sport) | {"ts": ts(f"2026-03-01 {at}:00"), "flow_state": state}
