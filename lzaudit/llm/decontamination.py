@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lzaudit.llm.fm_index import FMIndex
-from lzaudit.llm.text import content_bytes, content_words, read, utf8
+from lzaudit.llm.text import content_bytes, content_words, read
 from lzaudit.sources.storage import run_dir, write_table
 
 PHRASE_WORDS = 10
 # Words indexed at once: bounds a task's memory whatever the size of a partition.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 500_000
 # Benchmark characters sent to the tasks at once; a larger benchmark is searched in several passes.
 PASS_CHARS = 4_000_000
 
@@ -51,15 +51,19 @@ class Phrases:
             by_length[n] = np.array([p for p, _ in own], np.int64), [i for _, i in own]
         return cls(words, by_length)
 
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        """The number of each word, 0 for one that no phrase holds; far smaller than the words."""
+        return np.fromiter((self.words.get(w, 0) for w in words), np.int32, len(words))
 
-def search(texts: list[list[bytes]], phrases: Phrases) -> tuple[list[np.ndarray], list[set[str]]]:
-    """For each text (its words): the starts and ends of phrases in it, and the items found."""
+
+def search(texts: list[np.ndarray], phrases: Phrases) -> tuple[list[np.ndarray], list[set[str]]]:
+    """For each text (its word numbers): the starts and ends of phrases in it, and the items found."""
     spans, items = [np.empty((0, 2), np.int64)] * len(texts), [set() for _ in texts]
     if not phrases.by_length or not texts:
         return spans, items
-    number = phrases.words.get
-    text = np.array([x for words in texts for x in (*(number(w, 0) for w in words), 0)], np.int64)
     starts = np.concatenate([[0], np.cumsum([len(words) + 1 for words in texts])])
+    close = np.zeros(1, np.int32)
+    text = np.concatenate([part for words in texts for part in (words, close)])
     # A word that no phrase holds ends a run, and a run shorter than every phrase holds none:
     # such runs stay out of the index.
     ends = np.flatnonzero(text == 0)
@@ -67,7 +71,7 @@ def search(texts: list[list[bytes]], phrases: Phrases) -> tuple[list[np.ndarray]
     kept = np.repeat(length >= min(phrases.by_length), length + 1)
     if not kept.any():
         return spans, items
-    place, text = np.flatnonzero(kept), text[kept]
+    place, text = np.flatnonzero(kept), text[kept].astype(np.int64)
     # Of adjoining zeros only those closing a run are left, as each run keeps its own.
     index = FMIndex(text, len(phrases.words) + 1)
     hits: dict[int, list[tuple[int, int]]] = defaultdict(list)
@@ -116,7 +120,7 @@ def _finder(phrases: Phrases, cut: bool):
     """What one pass finds in a text, added to what the passes before it found."""
     def find(text: pa.Array, before: pa.Array) -> pa.Array:
         counts, spans, items, clean = [], [], [], []
-        block: list[tuple[bytes, list[bytes], dict | None]] = []
+        block: list[tuple[bytes | None, np.ndarray, dict | None]] = []
 
         def close() -> None:
             for (raw, _, old), own, met in zip(block, *search([words for _, words, _ in block], phrases), strict=True):
@@ -130,10 +134,12 @@ def _finder(phrases: Phrases, cut: bool):
             block.clear()
 
         size = 0
-        for raw, old in zip(utf8(text), before.to_pylist(), strict=True):
-            words = content_words(raw)
+        # One text at a time leaves the Arrow batch, and none stays as a list of words.
+        for value, old in zip(text.cast(pa.binary()), before, strict=True):
+            raw = value.as_py() or b""
+            words = phrases.numbers(content_words(raw))
             counts.append(len(words))
-            block.append((raw, words, old))
+            block.append((raw if cut else None, words, old.as_py()))
             size += len(words)
             if size >= BLOCK_WORDS:
                 close()

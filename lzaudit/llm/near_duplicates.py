@@ -96,9 +96,8 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
     """(doc_id, row_key, n_shingles, set_key, registers) of each document; without words the last two are null."""
     def compute(text: pa.Array) -> pa.Array:
         counts, keys, rows = [], [], []
-        raw = utf8(text)
-        for i in range(0, len(raw), 512):
-            sets = [shingles(r, size) for r in raw[i : i + 512]]
+        for i in range(0, len(text), 512):
+            sets = [shingles(r, size) for r in utf8(text[i : i + 512])]
             counts += map(len, sets)
             keys += [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
             rows += [r.tobytes() if len(s) else None for s, r in zip(sets, registers(sets), strict=True)]

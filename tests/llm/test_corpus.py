@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import unicodedata
 import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +74,18 @@ def test_a_large_benchmark_is_searched_in_passes(spark, monkeypatch):
     assert whole[0].contamination["items"] == ["0", "1", "2", "3", "4", "5"]
 
 
+def test_the_passage_search_does_not_hold_all_words(spark):
+    texts = pa.array([prose(k, 1000) for k in range(10)] * 100)
+    phrases = decontamination.Phrases.of([("1", prose(3, 14).encode())])
+    find = decontamination._finder(phrases, True).func
+    tracemalloc.start()
+    found = find(texts, pa.nulls(len(texts), pa.struct([("spans", pa.null()), ("items", pa.null())])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[3]["items"].as_py() == ["1"] and found[3]["n_words"].as_py() == 1000
+    assert peak < 45e6
+
+
 def test_license_templates():
     automaton = license_scan.Automaton.of("x", "one <<beginOptional>>two three<<endOptional>> four <<var;max=2>> five")
     for text, end in [("one four five", 3), ("One, two three four a b five", 7), ("one two four five", None), ("one four a b c five", None)]:
