@@ -43,23 +43,12 @@ BLOCK_SHINGLES = 250_000
 _PROBES = np.random.default_rng(0).integers(0, BUCKETS, (64, BUCKETS))
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_hashes = _WordHashes()
-
-
 def shingles(raw: bytes, size: int) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct runs of ``size`` words; fewer words are one run."""
     words = raw.lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    h = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     n = max(1, len(h) - size + 1)
     out = np.full(n, min(size, len(h)), np.uint64)
     for k in range(min(size, len(h))):

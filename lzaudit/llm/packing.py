@@ -43,7 +43,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, t
     """
     def cut(texts: pa.Array) -> pa.Array:
         out = []
-        for ids in encoder(tokenizer)(texts.to_pylist()):
+        for ids in encoder(tokenizer)(t.as_py() for t in texts):
             ids += END_ID
             parts = [ids[i : i + 4 * size] for i in range(0, len(ids), 4 * size)]
             out.append([

@@ -2,7 +2,7 @@
 
 Natural text repeats its words, and a byte-pair tokenizer never merges across
 a word's end. Texts are therefore cut at places where the tokenizer cuts too,
-and each process keeps the ids of the pieces it has met.
+and each process keeps the ids of the pieces it has met lately.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import islice
 
@@ -20,8 +21,8 @@ from tokenizers import Tokenizer
 _PIECE = re.compile(
     r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \n!-&(-/:-@\[-`{-~]|\Z)|[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+"
 )
-# Pieces kept in memory by one process, about 150 bytes each.
-MAX_PIECES = 1_000_000
+# Pieces kept in memory by one process, about 200 bytes each.
+MAX_PIECES = 600_000
 # Texts cut before their new pieces are encoded together.
 _TEXTS_AT_ONCE = 256
 
@@ -36,17 +37,23 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # Once half of all are new, the others are dropped: what is met again and again stays.
         self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def __call__(self, texts: list[str | None]):
+    def __call__(self, texts: Iterable[str | None]):
         """Yield the ids of each text as bytes; a null text has none."""
         texts = iter(texts)
         while group := list(islice(texts, _TEXTS_AT_ONCE)):
             cut = [_PIECE.findall(t or "") for t in group]
-            new = list(set().union(*cut).difference(self.pieces))
-            if len(self.pieces) + len(new) > MAX_PIECES:
-                self.pieces.clear()
-                new = list(set().union(*cut))
+            met = set().union(*cut)
+            new = met.difference(self.pieces)
+            if len(self.pieces) + len(new) > MAX_PIECES // 2:
+                self.pieces, self.older = {}, self.pieces
+                new = met
+            known = self.older.keys() & new
+            self.pieces.update((piece, self.older.pop(piece)) for piece in known)
+            new = list(new - known)
             for i in range(0, len(new), 10_000):
                 some = new[i : i + 10_000]
                 for piece, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):

@@ -28,6 +28,7 @@ from lzaudit.llm import (
     quality_rules,
     token_counts,
     token_files,
+    tokenization,
     url_filter,
 )
 from lzaudit.llm.components import components
@@ -258,6 +259,36 @@ def test_keys_are_numbered_without_gaps():
     assert sorted(index.find(keys)) == list(range(len(keys))) and (index.find(keys + 1) == -1).all()
 
 
+def test_hashing_a_text_leaves_nothing_in_memory():
+    tracemalloc.start()
+    try:
+        for k in range(20):
+            near_duplicates.shingles(" ".join(f"w{k}x{i}" for i in range(10_000)).encode(), 3)
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
+def test_an_encoder_keeps_few_pieces_but_those_that_recur(monkeypatch):
+    monkeypatch.setattr(tokenization, "MAX_PIECES", 1000)
+    monkeypatch.setattr(tokenization, "_TEXTS_AT_ONCE", 1)
+    encoder, encoded = tokenization.Encoder(os.path.join(TOKENIZERS, "byte_bpe_50k.json")), []
+    tokenizer = encoder.tokenizer
+
+    class Recorder:
+        def encode_batch_fast(self, pieces, **options):
+            encoded.extend(pieces)
+            return tokenizer.encode_batch_fast(pieces, **options)
+
+    encoder.tokenizer = Recorder()
+    texts = ["river " + " ".join(f"w{k}x{i}" for i in range(100)) for k in range(50)]
+    for text, ids in zip(texts, encoder(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.pieces) + len(encoder.older) <= 1000
+    assert encoded.count("river") == 1
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
 def test_token_files_give_back_what_the_tokenizer_makes(spark, tmp_path):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
