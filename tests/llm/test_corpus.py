@@ -9,6 +9,7 @@ import tracemalloc
 import unicodedata
 import zlib
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -289,6 +290,33 @@ def test_an_encoder_keeps_few_pieces_but_those_that_recur(monkeypatch):
     assert encoded.count("river") == 1
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
+def test_an_encoder_remembers_many_pieces_in_little_memory():
+    encoder, encoded = tokenization.Encoder(os.path.join(TOKENIZERS, "byte_bpe_50k.json")), []
+
+    class Lengths:
+        def encode_batch_fast(self, pieces, **options):
+            encoded.append(len(pieces))
+            return [SimpleNamespace(ids=[len(piece), 7]) for piece in pieces]
+
+    encoder.tokenizer = Lengths()
+    texts = [" ".join(f"w{k}x{i}" for i in range(1000)) for k in range(700)]
+    first = list(encoder(texts))
+    assert list(encoder(texts)) == first and sum(encoded) == 700_000
+    assert np.frombuffer(first[0], "<u4")[:4].tolist() == [4, 7, 5, 7]
+    assert encoder.pieces.nbytes + encoder.ids.nbytes < 50 * 700_000
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
+@pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
+def test_texts_are_cut_where_the_tokenizer_cuts(name):
+    encoder, rng = tokenization.Encoder(os.path.join(TOKENIZERS, f"{name}.json")), random.Random(1)
+    signs = [*"ab Z\u00e9\u00d7'.,<=17 \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u8000\u6f22\u2014\u00b2\u044f\u0338\u0301", "'s", "  ", "<|endoftext|>"]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(25))) for _ in range(20_000)]
+    for text, ids in zip(texts, encoder([*texts, None]), strict=False):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
 def test_token_files_give_back_what_the_tokenizer_makes(spark, tmp_path):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
